@@ -74,3 +74,13 @@ def clock_text(ts: Column) -> Column:
 def timestamp_text(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` of a whole-second zone-less timestamp."""
     return F.substring(ts.cast("string"), 1, 19)
+
+
+def event_date(ts: Column) -> Column:
+    """Calendar date of a zone-less timestamp."""
+    return F.to_date(ts)
+
+
+def hour_start(ts_ms: Column) -> Column:
+    """The event hour (``ts`` truncated to the hour) as a zone-less timestamp."""
+    return event_time(ts_ms - F.pmod(ts_ms, F.lit(3_600_000)))

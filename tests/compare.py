@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
-import pandas as pd
 
 TABLES = ("sensor_messages", "message_lines", "sensor_registry", "registry_adds",
           "registry_deletes", "threshold_sets")
@@ -25,49 +25,36 @@ def _norm(value):
     if value is None:
         return None
     if isinstance(value, float) and math.isnan(value):
-        return None
-    if isinstance(value, pd.Timestamp):
-        if value is pd.NaT:
-            return None
-        return value.tz_localize(None) if value.tzinfo else value
-    if hasattr(value, "tolist") and not isinstance(value, str):
-        return tuple(value.tolist())
-    if isinstance(value, list):
-        return tuple(value)
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
+        return ("nan",)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     return value
 
 
-def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
+def _key(row):
+    return tuple((v is None, type(v).__name__, str(v)) for v in row)
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
-def assert_same_rows(spark_df, con, sql: str, float_tol: float = 0.0):
+def assert_same_rows(spark_df, con, sql: str) -> int:
     """Spark DataFrame and DuckDB SQL give the same multiset of rows."""
-    left = spark_df.toPandas()
-    right = con.execute(sql).df()
-    assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
-    a = sorted(rows_of(left, left.columns), key=_key)
-    b = sorted(rows_of(right, right.columns), key=_key)
+    lc, a = spark_rows(spark_df)
+    rc, b = duck_rows(con, sql)
+    assert lc == rc, (lc, rc)
+    a.sort(key=_key)
+    b.sort(key=_key)
     assert len(a) == len(b), f"{len(a)} Spark rows vs {len(b)} reference rows"
-    diffs = []
-    for ra, rb in zip(a, b):
-        if ra != rb:
-            if float_tol and all(
-                    (x == y) or (isinstance(x, float) and isinstance(y, float) and abs(x - y) <= float_tol)
-                    for x, y in zip(ra, rb)):
-                continue
-            diffs.append((ra, rb))
+    diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} differing rows, first: {diffs[:3]}"
     return len(a)
