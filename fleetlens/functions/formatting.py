@@ -60,31 +60,33 @@ def decimal_text(value: Column) -> Column:
     return F.when(text.contains("E"), converted).otherwise(text)
 
 
+def _template_pieces(template: str) -> list[str]:
+    """The literal text around the four placeholders, in order."""
+    pieces, rest = [], template
+    for name in ("key", "threshold", "value", "time"):
+        head, rest = rest.split("{" + name + "}", 1)
+        pieces.append(head)
+    pieces.append(rest)
+    return pieces
+
+
 def alert_subject(sensor_key: Column, shown_threshold: Column, value: Column, ts: Column) -> Column:
-    """Fill the template chosen by the sensor key's suffix."""
-    parts = {
-        "key": sensor_key,
-        "threshold": decimal_text(shown_threshold),
-        "value": decimal_text(value),
-        "time": timestamp_text(ts),
-    }
-
-    def fill(template: str) -> Column:
-        pieces = []
-        rest = template
-        while "{" in rest:
-            head, tail = rest.split("{", 1)
-            name, rest = tail.split("}", 1)
-            if head:
-                pieces.append(F.lit(head))
-            pieces.append(parts[name])
-        if rest:
-            pieces.append(F.lit(rest))
-        return F.concat(*pieces)
-
-    return (F.when(sensor_key.endswith("_humid"), fill(HUMID_SUBJECT))
-            .when(sensor_key.endswith("_temp"), fill(TEMP_SUBJECT))
-            .otherwise(fill(ACCEL_SUBJECT)))
+    """Fill the template chosen by the sensor key's suffix.
+
+    All three templates take key, threshold, value and time in that order, so
+    only their literal pieces depend on the suffix and each number is
+    formatted once.
+    """
+    humid, temp = sensor_key.endswith("_humid"), sensor_key.endswith("_temp")
+    literal = []
+    for a, h, t in zip(_template_pieces(ACCEL_SUBJECT), _template_pieces(HUMID_SUBJECT),
+                       _template_pieces(TEMP_SUBJECT)):
+        literal.append(F.when(humid, F.lit(h)).when(temp, F.lit(t)).otherwise(F.lit(a)))
+    filled = [sensor_key, decimal_text(shown_threshold), decimal_text(value), timestamp_text(ts)]
+    parts = [literal[0]]
+    for value_text, text_after in zip(filled, literal[1:]):
+        parts += [value_text, text_after]
+    return F.concat(*parts)
 
 
 def stable_id(*cols: Column) -> Column:
