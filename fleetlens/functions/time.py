@@ -30,8 +30,7 @@ def event_time(ts_ms: Column) -> Column:
     """Epoch milliseconds to a zone-less timestamp truncated to the second."""
     secs = epoch_seconds(ts_ms)
     in_range = secs.between(_MIN_SECONDS, _MAX_SECONDS)
-    return F.when(in_range, F.timestamp_add(
-        "SECOND", secs, F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")))
+    return F.when(in_range, F.timestamp_add("SECOND", secs, ntz_literal(dt.datetime(1970, 1, 1))))
 
 
 def epoch_millis(ts: Column) -> Column:
@@ -44,11 +43,16 @@ def shift_hours(ts: Column, hours: int) -> Column:
     return F.timestamp_add("HOUR", F.lit(int(hours)), ts)
 
 
+def ntz_literal(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal, independent of the session time zone."""
+    return F.to_timestamp_ntz(F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")))
+
+
 def day_start(day: dt.date | str) -> Column:
     """Midnight of ``day`` as a zone-less timestamp literal."""
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz")
+    return ntz_literal(dt.datetime(day.year, day.month, day.day))
 
 
 def in_date_range(ts: Column, start=None, end=None) -> Column:

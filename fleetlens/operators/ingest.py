@@ -22,7 +22,9 @@ CHANNEL_FIELDS = {"x": "X", "y": "Y", "z": "Z", "temp": "temperature", "humid":
 READING_COLUMNS = ("seq", "sid", "ts_ms", "ts", "power", "x", "y", "z", "temp", "humid")
 
 
-def _reading_columns(seq: Column, timestamp: Column, payload: Column) -> list[Column]:
+def reading_columns(seq: Column, timestamp: Column, payload: Column) -> list[Column]:
+    """Reading columns (seq .. humid) from a sequence number, event-time text
+    and a payload struct."""
     ts_ms = parse_epoch_ms(timestamp)
     return [
         seq.alias("seq"),
@@ -36,7 +38,7 @@ def _reading_columns(seq: Column, timestamp: Column, payload: Column) -> list[Co
 
 def flatten_messages(messages: DataFrame) -> DataFrame:
     """All messages as readings, unreadable event times included (ts_ms null)."""
-    return messages.select(*_reading_columns(F.col("seq"), F.col("timestamp"), F.col("payload")),
+    return messages.select(*reading_columns(F.col("seq"), F.col("timestamp"), F.col("payload")),
                            F.col("received_at"))
 
 
@@ -105,7 +107,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``valid`` (usable reading) and the reading columns."""
     parsed, valid = _parse_line(F.col("body"))
     staged = lines.select("line_no", "body", parsed.alias("j"), valid.alias("json_ok"))
-    cols = _reading_columns(F.col("line_no"), F.col("j.timestamp"), F.col("j.payload"))
+    cols = reading_columns(F.col("line_no"), F.col("j.timestamp"), F.col("j.payload"))
     return staged.select("line_no", "body", *cols, "json_ok",
                          (F.col("json_ok") & parse_epoch_ms(F.col("j.timestamp")).isNotNull())
                          .alias("valid"))

@@ -127,8 +127,10 @@ def with_session_start(df: DataFrame, key: str | Sequence[str], gap_ms: int,
     boundary = F.col("_prev").isNull() | ((F.col("ts_ms") - F.col("_prev")) > F.lit(gap_ms))
     staged = (with_prev.withColumn("_bucket", _bucket(F.col("ts_ms"), bucket_ms))
               .withColumn("_start", F.when(boundary, F.col("ts_ms"))))
-    running = (Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
-               .rowsBetween(Window.unboundedPreceding, 0))
+    # A range frame on ts_ms lets rows tied in time see each other's start,
+    # whatever order two separate sorts put them in.
+    running = (Window.partitionBy(*keys, "_bucket").orderBy("ts_ms")
+               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     local = staged.withColumn("_run", F.max("_start").over(running))
     summary = staged.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bstart"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,20 +9,34 @@ _EDGE = r"'^[\t\n\x0B\f\r ]+|[\t\n\x0B\f\r ]+$'"
 _NUMBER = r"'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 
 
-def _number(field: str) -> str:
-    s = f"regexp_replace(payload.{field}, {_EDGE}, '', 'g')"
+def number_sql(text: str) -> str:
+    """A text expression read as a finite ASCII decimal number, else NULL."""
+    s = f"regexp_replace({text}, {_EDGE}, '', 'g')"
     v = f"CASE WHEN regexp_full_match({s}, {_NUMBER}) THEN TRY_CAST({s} AS DOUBLE) END"
     return f"CASE WHEN isfinite({v}) THEN {v} END"
 
 
-_TS_TEXT = f"regexp_replace(timestamp, {_EDGE}, '', 'g')"
-_TS_MS = f"CASE WHEN regexp_full_match({_TS_TEXT}, '[+-]?[0-9]+') THEN TRY_CAST({_TS_TEXT} AS BIGINT) END"
+def _number(field: str) -> str:
+    return number_sql(f"payload.{field}")
+
+
+def epoch_sql(text: str) -> str:
+    """A text expression read as a signed integer epoch, else NULL."""
+    s = f"regexp_replace({text}, {_EDGE}, '', 'g')"
+    return f"CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS BIGINT) END"
+
+
+def event_time_sql(ts_ms: str) -> str:
+    return (f"CASE WHEN floor({ts_ms} / 1000.0) BETWEEN -62135596800 AND 253402300799 "
+            f"THEN make_timestamp(CAST(floor({ts_ms} / 1000.0) AS BIGINT) * 1000000) END")
+
+
+_TS_MS = epoch_sql("timestamp")
 
 # Every stored message with its parsed fields (ts_ms null when unreadable).
 FLAT_MESSAGES_SQL = f"""
 SELECT seq, payload.Serial_ID AS sid, ts_ms,
-       CASE WHEN floor(ts_ms / 1000.0) BETWEEN -62135596800 AND 253402300799
-            THEN make_timestamp(CAST(floor(ts_ms / 1000.0) AS BIGINT) * 1000000) END AS ts,
+       {event_time_sql('ts_ms')} AS ts,
        payload.power AS power,
        {_number('X')} AS x, {_number('Y')} AS y, {_number('Z')} AS z,
        {_number('temperature')} AS temp, {_number('humidity')} AS humid,

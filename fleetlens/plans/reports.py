@@ -12,6 +12,7 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.config import work_path
 from fleetlens.functions.formatting import report_title
 from fleetlens.functions.kinds import ACCEL_CHANNELS, CLIMATE_CHANNELS, channel_belongs
 from fleetlens.functions.stats import exact_mean, micro_sum
@@ -25,6 +26,7 @@ from fleetlens.plans import inputs
 from fleetlens.plans.reference_sql import (BASE_CTE, KIND_SQL, exact_mean_sql, in_range_sql,
                                            micro_sum_sql)
 from fleetlens.schemas import CHANNELS
+from fleetlens.sources.export import read_export, write_export
 
 # Readings a full day holds at the implied rate of one every 5 seconds.
 SLOTS_PER_DAY = 17280.0
@@ -96,6 +98,15 @@ def export_table(spark: SparkSession, data_dir: str, start=None, end=None,
     return export_rows(in_range_named(spark, data_dir, start, end, names))
 
 
+def export_files(spark: SparkSession, data_dir: str, start=None, end=None,
+                 names: Iterable[str] | None = None, export_path: str | None = None,
+                 fmt: str = "csv") -> DataFrame:
+    """Write the export as one folder per sensor and return the files read back."""
+    path = export_path or work_path(spark, "export", data_dir)
+    write_export(export_table(spark, data_dir, start, end, names), path, fmt)
+    return read_export(spark, path, fmt)
+
+
 def channel_completeness(spark: SparkSession, data_dir: str, start=None, end=None,
                          names: Iterable[str] | None = None) -> DataFrame:
     """Per sensor of known kind and channel: rows, values present, complete."""
@@ -202,6 +213,8 @@ SELECT r.sensor_name,
        {', '.join(f"CASE WHEN (r.kind IS NULL OR r.kind = '{k}') AND f.n_{c} = f.rows THEN r.{c} END AS {c}" for c, k in _CHAN_KIND.items())}
 FROM in_range r JOIN flags f USING (sensor_name)"""
 
+EXPORT_FILES_SQL = EXPORT_TABLE_SQL
+
 CHANNEL_COMPLETENESS_SQL = f"""{BASE_CTE}, {_IN_RANGE},
 flags AS (SELECT sensor_name, any_value(kind) AS kind, count(*) AS rows,
                  {', '.join(f'count({c}) AS n_{c}' for c in CHANNELS)}
