@@ -26,13 +26,17 @@ def epoch_seconds(ts_ms: Column) -> Column:
     return F.floor(ts_ms / F.lit(1000.0)).cast("long")
 
 
-def event_time(ts_ms: Column) -> Column:
-    """Epoch milliseconds to a zone-less timestamp truncated to the second."""
-    secs = epoch_seconds(ts_ms)
+def seconds_to_time(secs: Column) -> Column:
+    """Whole epoch seconds to a zone-less timestamp (null outside years 1-9999)."""
     in_range = secs.between(_MIN_SECONDS, _MAX_SECONDS)
     return F.when(in_range, F.timestamp_add("SECOND", secs, ntz_literal(dt.datetime(1970, 1, 1))))
 
 
+def event_time(ts_ms: Column) -> Column:
+    """Epoch milliseconds to a zone-less timestamp truncated to the second."""
+    return seconds_to_time(epoch_seconds(ts_ms))
+
+
 def epoch_millis(ts: Column) -> Column:
     """A session-zone timestamp (such as ``received_at``) in epoch milliseconds."""
     return F.unix_millis(ts)

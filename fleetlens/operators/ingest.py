@@ -8,13 +8,16 @@ Messages whose event time cannot be read go to a quarantine with the raw row.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
-from fleetlens.functions.text import parse_epoch_ms, parse_number, strip_edges
-from fleetlens.functions.time import event_time
+from fleetlens.functions.text import (finite, integer_from_stripped, number_from_stripped,
+                                     parse_epoch_ms, strip_edges)
+from fleetlens.functions.time import epoch_seconds, seconds_to_time
 
 # Payload field -> reading column.
 CHANNEL_FIELDS = {"x": "X", "y": "Y", "z": "Z", "temp": "temperature", "humid": "humidity"}
@@ -22,24 +25,32 @@ CHANNEL_FIELDS = {"x": "X", "y": "Y", "z": "Z", "temp": "temperature", "humid":
 READING_COLUMNS = ("seq", "sid", "ts_ms", "ts", "power", "x", "y", "z", "temp", "humid")
 
 
-def reading_columns(seq: Column, timestamp: Column, payload: Column) -> list[Column]:
+def parse_readings(df: DataFrame, seq: Column, timestamp: Column, payload: Column,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Reading columns (seq .. humid) from a sequence number, event-time text
-    and a payload struct."""
-    ts_ms = parse_epoch_ms(timestamp)
-    return [
-        seq.alias("seq"),
-        payload["Serial_ID"].alias("sid"),
-        ts_ms.alias("ts_ms"),
-        event_time(ts_ms).alias("ts"),
-        payload["power"].alias("power"),
-        *[parse_number(payload[field]).alias(col) for col, field in CHANNEL_FIELDS.items()],
-    ]
+    and a payload struct, plus the ``keep`` columns of ``df``.
+
+    Parsing runs as three stacked projections (strip, convert, finish) so that
+    each field is stripped, checked and cast once per row; Spark does not
+    merge projections when that would repeat such work.
+    """
+    stripped = df.select(
+        *keep, seq.alias("seq"), payload["Serial_ID"].alias("sid"), payload["power"].alias("power"),
+        strip_edges(timestamp).alias("_ts"),
+        *[strip_edges(payload[field]).alias(col) for col, field in CHANNEL_FIELDS.items()])
+    converted = stripped.select(
+        *keep, "seq", "sid", "power", integer_from_stripped(F.col("_ts")).alias("ts_ms"),
+        *[number_from_stripped(F.col(c)).alias(c) for c in CHANNEL_FIELDS])
+    with_secs = converted.withColumn("_secs", epoch_seconds(F.col("ts_ms")))
+    return with_secs.select(
+        *keep, "seq", "sid", "ts_ms", seconds_to_time(F.col("_secs")).alias("ts"), "power",
+        *[finite(F.col(c)).alias(c) for c in CHANNEL_FIELDS])
 
 
 def flatten_messages(messages: DataFrame) -> DataFrame:
     """All messages as readings, unreadable event times included (ts_ms null)."""
-    return messages.select(*reading_columns(F.col("seq"), F.col("timestamp"), F.col("payload")),
-                           F.col("received_at"))
+    return parse_readings(messages, F.col("seq"), F.col("timestamp"), F.col("payload"),
+                          keep=["received_at"]).select(*READING_COLUMNS, "received_at")
 
 
 def readings_from_messages(messages: DataFrame) -> DataFrame:
@@ -107,10 +118,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``valid`` (usable reading) and the reading columns."""
     parsed, valid = _parse_line(F.col("body"))
     staged = lines.select("line_no", "body", parsed.alias("j"), valid.alias("json_ok"))
-    cols = reading_columns(F.col("line_no"), F.col("j.timestamp"), F.col("j.payload"))
-    return staged.select("line_no", "body", *cols, "json_ok",
-                         (F.col("json_ok") & parse_epoch_ms(F.col("j.timestamp")).isNotNull())
-                         .alias("valid"))
+    readings = parse_readings(staged, F.col("line_no"), F.col("j.timestamp"), F.col("j.payload"),
+                              keep=["line_no", "body", "json_ok"])
+    return readings.withColumn("valid", F.col("json_ok") & F.col("ts_ms").isNotNull())
 
 
 def readings_from_lines(lines: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetlens.config import work_path
 from fleetlens.functions.text import number_failed, parse_epoch_ms
 from fleetlens.functions.time import epoch_millis, event_date
 from fleetlens.operators.ingest import (CHANNEL_FIELDS, flatten_messages, quarantine_from_lines,
-                                        quarantine_from_messages, reading_columns,
+                                        quarantine_from_messages, parse_readings,
                                         readings_from_lines, readings_from_messages)
 from fleetlens.operators.reshape import to_long
 from fleetlens.plans import inputs
@@ -164,8 +164,8 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("seq").alias("seq"), F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("copies"))
     payload = F.struct(*[F.col(f) for f in schemas.PAYLOAD_FIELDS])
-    return groups.select(*reading_columns(F.col("seq"), F.col("timestamp"), payload),
-                         "received_at", "copies")
+    return parse_readings(groups, F.col("seq"), F.col("timestamp"), payload,
+                          keep=["received_at", "copies"]).select(*READING_FIELDS, "copies")
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
