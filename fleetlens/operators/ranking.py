@@ -66,6 +66,13 @@ def nth_by_seq(df: DataFrame, n: int, key: str | Sequence[str], value: str,
     return ranked.where(F.col("_pos") == n).select(*_keys(key), F.col(value).alias(alias))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join on ``on`` where null keys match null keys."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on]
+    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in on])
+
+
 def _bucket(ts_ms: Column, bucket_ms: int) -> Column:
     return F.floor(ts_ms / F.lit(float(bucket_ms))).cast("long")
 
@@ -86,7 +93,7 @@ def ordered_index(df: DataFrame, key: str | Sequence[str], index_col: str = "row
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (numbered.join(offsets, [*keys, "_bucket"])
+    return (_join_null_safe(numbered, offsets, [*keys, "_bucket"])
             .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_bucket", "_local", "_offset"))
 
@@ -107,7 +114,7 @@ def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "p
     carried = summary.select(
         *keys, "_bucket",
         F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
-    return (lagged.join(carried, [*keys, "_bucket"])
+    return (_join_null_safe(lagged, carried, [*keys, "_bucket"])
             .withColumn(prev_col, F.coalesce(F.col("_lag"), F.col("_carry")))
             .drop("_bucket", "_lag", "_carry"))
 
@@ -135,6 +142,6 @@ def with_session_start(df: DataFrame, key: str | Sequence[str], gap_ms: int,
     summary = staged.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bstart"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*keys, "_bucket", F.max("_bstart").over(earlier).alias("_carry"))
-    return (local.join(carried, [*keys, "_bucket"])
+    return (_join_null_safe(local, carried, [*keys, "_bucket"])
             .withColumn(start_col, F.coalesce(F.col("_run"), F.col("_carry")))
             .drop("_bucket", "_prev", "_start", "_run", "_carry"))
