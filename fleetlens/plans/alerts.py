@@ -30,18 +30,22 @@ DEFAULT_SENDER = "sensor-alerts@example.com"
 DEFAULT_RECIPIENTS = ("operations@example.com",)
 
 
-def latest_in_range(in_range: DataFrame) -> DataFrame:
-    """Per sensor of known kind: its last in-range row, one row per channel.
+def latest_summary(in_range: DataFrame) -> DataFrame:
+    """Per sensor of known kind: its last in-range row and in-range counts.
 
-    Columns: sensor_name, kind, seq, ts_ms, ts, variable, value, complete
-    (no in-range row of the sensor lacks the channel).  Latest row and
-    completeness come from one partial aggregate per sensor.
+    One aggregate that combines partially before the shuffle; streams keep
+    it as state to follow the latest in-range reading across refreshes.
     """
     known = in_range.where(F.col("kind").isNotNull())
-    summary = known.groupBy("sensor_name", "kind").agg(
+    return known.groupBy("sensor_name", "kind").agg(
         F.max_by(F.struct("seq", "ts_ms", "ts", *CHANNELS), F.struct(*ORDER)).alias("last"),
         F.count(F.lit(1)).alias("rows"),
         *[F.count(F.col(c)).alias(f"n_{c}") for c in CHANNELS])
+
+
+def latest_channels(summary: DataFrame) -> DataFrame:
+    """The latest row as one row per channel of the kind, with ``complete``
+    (no in-range row of the sensor lacks the channel)."""
     wide = summary.select(
         "sensor_name", "kind", "last.seq", "last.ts_ms", "last.ts",
         *[F.col(f"last.{c}").alias(f"value_{c}") for c in CHANNELS],
@@ -50,6 +54,14 @@ def latest_in_range(in_range: DataFrame) -> DataFrame:
                         {"value": "value", "complete": "complete"})
 
 
+def latest_in_range(in_range: DataFrame) -> DataFrame:
+    """Per sensor of known kind: its last in-range row, one row per channel.
+
+    Columns: sensor_name, kind, seq, ts_ms, ts, variable, value, complete.
+    """
+    return latest_channels(latest_summary(in_range))
+
+
 def match_rules(latest: DataFrame, thresholds: DataFrame, mode: str = "reference") -> DataFrame:
     """Pair latest channel values with the rules that apply and keep breaches.
 

@@ -21,7 +21,7 @@ from fleetlens.operators.naming import attach_sensors, select_sensors, with_kind
 from fleetlens.operators.ranking import latest, nth_by_seq, tail
 from fleetlens.operators.reshape import chosen_channels, channel_rows, guide_rows, to_long
 from fleetlens.plans import inputs
-from fleetlens.plans.reference_sql import BASE_CTE, micro_sum_sql, rounded_mean_sql
+from fleetlens.plans.reference_sql import BASE_CTE, NAMED_SQL, micro_sum_sql, rounded_mean_sql
 from fleetlens.schemas import CHANNELS
 
 ROWS_PER_MINUTE = 12
@@ -64,6 +64,11 @@ def panel_values(named: DataFrame, minutes: int = 1,
                        shift_hours(F.col("ts"), shift).alias("ts"), "current", "mean")
 
 
+def named_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings attached to every registered name of their device, with the kind."""
+    return inputs.named_readings_of(spark, data_dir)
+
+
 def fleet_current_means(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
     """For each registered sensor of known kind, each channel's current value and mean."""
     return panel_values(inputs.named_readings_of(spark, data_dir), minutes)
@@ -186,6 +191,8 @@ def _per_channel_union(template: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+NAMED_READINGS_SQL = NAMED_SQL
+
 _PANEL_POOL = f"""{BASE_CTE},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY sensor_name ORDER BY ts_ms DESC, seq DESC) AS rn
            FROM named WHERE kind IS NOT NULL),
