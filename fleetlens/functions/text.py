@@ -22,9 +22,6 @@ EDGE_SPACE = " \t\n\r\f\x0b"
 # Characters a plain decimal number may use.
 NUMBER_CHARS = "0123456789+-.eE"
 
-# An epoch integer: optional sign and ASCII digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-
 MAX_DOUBLE = 1.7976931348623157e308
 
 
@@ -60,8 +57,16 @@ def number_failed(text: Column) -> Column:
 
 
 def integer_from_stripped(stripped: Column) -> Column:
-    """A stripped text read as a long if it is a sign and digits in range."""
-    return F.when(stripped.rlike(INTEGER_TEXT), stripped.try_cast("long"))
+    """A stripped text read as a long if it is a sign and digits in range.
+
+    Checked without a regular expression: after the first character only
+    digits may remain, and the first character is a digit or a sign followed
+    by at least one digit.
+    """
+    first = F.substring(stripped, 1, 1)
+    rest_digits = F.translate(F.substring(stripped, 2, 1 << 30), "0123456789", "") == ""
+    first_ok = (F.translate(first, "0123456789", "") == "") | (first.isin("+", "-") & (F.length(stripped) > 1))
+    return F.when((F.length(stripped) > 0) & first_ok & rest_digits, stripped.try_cast("long"))
 
 
 def parse_epoch_ms(text: Column) -> Column:

@@ -74,6 +74,32 @@ def in_date_range(ts: Column, start=None, end=None) -> Column:
     return cond
 
 
+def in_date_range_ms(ts_ms: Column, start=None, end=None) -> Column:
+    """The same range as :func:`in_date_range`, stated on ``ts_ms``.
+
+    ``ts`` is ``ts_ms`` truncated to whole seconds, so ``ts >= start`` holds
+    exactly when ``ts_ms >= start * 1000`` and ``ts <= end + 1 day`` exactly
+    when ``ts_ms <= (end + 1 day) * 1000 + 999``; rows whose ``ts`` cannot
+    exist (outside years 1 to 9999) are out.  One comparison on a long is far
+    cheaper than rebuilding ``ts`` wherever the filter is evaluated.
+    """
+    lo = _MIN_SECONDS
+    hi = _MAX_SECONDS
+    if start is not None:
+        lo = max(lo, _epoch_seconds_of(as_date(start)))
+    if end is not None:
+        hi = min(hi, _epoch_seconds_of(as_date(end) + dt.timedelta(days=1)))
+    return ts_ms.between(lo * 1000, hi * 1000 + 999)
+
+
+def as_date(value) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
+def _epoch_seconds_of(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days * 86400
+
+
 def clock_text(ts: Column) -> Column:
     """``HH:MM:SS`` of a zone-less timestamp."""
     return F.substring(ts.cast("string"), 12, 8)

@@ -77,27 +77,51 @@ def _bucket(ts_ms: Column, bucket_ms: int) -> Column:
     return F.floor(ts_ms / F.lit(float(bucket_ms))).cast("long")
 
 
+def _bucketed(df: DataFrame, keys: list[str], bucket_ms: int) -> tuple[DataFrame, Window]:
+    """Rows with their time bucket, and the window over (key, bucket) in ORDER.
+
+    Every step below runs on this window, so the rows are shuffled once, by
+    (key, bucket); per-bucket summaries are aggregated from the windowed rows
+    (already partitioned that way) and are far smaller than the rows.
+    """
+    staged = df.withColumn("_bucket", _bucket(F.col("ts_ms"), bucket_ms))
+    return staged, Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
+
+
+def _earlier_buckets(keys: list[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def ordered_index(df: DataFrame, key: str | Sequence[str], index_col: str = "row_index",
                   bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Number each key's rows from 0 in ORDER.
 
     Rows are numbered inside (key, time bucket) groups; each bucket's offset is
-    the running count of the key's earlier buckets, taken from a per-bucket
-    count table that is far smaller than the rows.
+    the running count of the key's earlier buckets, from a per-bucket count
+    table that is far smaller than the rows.
     """
     keys = _keys(key)
-    staged = df.withColumn("_bucket", _bucket(F.col("ts_ms"), bucket_ms))
-    local = Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
+    staged, local = _bucketed(df, keys, bucket_ms)
     numbered = staged.withColumn("_local", F.row_number().over(local) - 1)
-    counts = staged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = numbered.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(*keys, "_bucket",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_n").over(_earlier_buckets(keys)), F.lit(0)).alias("_offset"))
     return (_join_null_safe(numbered, offsets, [*keys, "_bucket"])
             .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("int"))
             .drop("_bucket", "_local", "_offset"))
 
 
+def _with_prev(staged: DataFrame, local: Window, keys: list[str], prev_col: str) -> DataFrame:
+    lagged = staged.withColumn("_lag", F.lag("ts_ms").over(local))
+    summary = lagged.groupBy(*keys, "_bucket").agg(F.max("ts_ms").alias("_last"))
+    carried = summary.select(
+        *keys, "_bucket",
+        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
+    return (_join_null_safe(lagged, carried, [*keys, "_bucket"])
+            .withColumn(prev_col, F.coalesce(F.col("_lag"), F.col("_carry")))
+            .drop("_lag", "_carry"))
+
+
 def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "prev_ms",
                      bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add the ``ts_ms`` of each row's predecessor in ORDER within its key.
@@ -107,16 +131,8 @@ def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "p
     non-empty bucket.
     """
     keys = _keys(key)
-    staged = df.withColumn("_bucket", _bucket(F.col("ts_ms"), bucket_ms))
-    local = Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
-    lagged = staged.withColumn("_lag", F.lag("ts_ms").over(local))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.max("ts_ms").alias("_last"))
-    carried = summary.select(
-        *keys, "_bucket",
-        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
-    return (_join_null_safe(lagged, carried, [*keys, "_bucket"])
-            .withColumn(prev_col, F.coalesce(F.col("_lag"), F.col("_carry")))
-            .drop("_bucket", "_lag", "_carry"))
+    staged, local = _bucketed(df, keys, bucket_ms)
+    return _with_prev(staged, local, keys, prev_col).drop("_bucket")
 
 
 def with_session_start(df: DataFrame, key: str | Sequence[str], gap_ms: int,
@@ -130,18 +146,18 @@ def with_session_start(df: DataFrame, key: str | Sequence[str], gap_ms: int,
     bucket by a running window, across buckets through a per-bucket summary.
     """
     keys = _keys(key)
-    with_prev = with_previous_ms(df, keys, "_prev", bucket_ms)
+    staged, local = _bucketed(df, keys, bucket_ms)
+    with_prev = _with_prev(staged, local, keys, "_prev")
     boundary = F.col("_prev").isNull() | ((F.col("ts_ms") - F.col("_prev")) > F.lit(gap_ms))
-    staged = (with_prev.withColumn("_bucket", _bucket(F.col("ts_ms"), bucket_ms))
-              .withColumn("_start", F.when(boundary, F.col("ts_ms"))))
+    marked = with_prev.withColumn("_start", F.when(boundary, F.col("ts_ms")))
     # A range frame on ts_ms lets rows tied in time see each other's start,
     # whatever order two separate sorts put them in.
     running = (Window.partitionBy(*keys, "_bucket").orderBy("ts_ms")
                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local = staged.withColumn("_run", F.max("_start").over(running))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bstart"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*keys, "_bucket", F.max("_bstart").over(earlier).alias("_carry"))
-    return (_join_null_safe(local, carried, [*keys, "_bucket"])
+    local_run = marked.withColumn("_run", F.max("_start").over(running))
+    summary = local_run.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bstart"))
+    carried = summary.select(*keys, "_bucket",
+                             F.max("_bstart").over(_earlier_buckets(keys)).alias("_carry"))
+    return (_join_null_safe(local_run, carried, [*keys, "_bucket"])
             .withColumn(start_col, F.coalesce(F.col("_run"), F.col("_carry")))
             .drop("_bucket", "_prev", "_start", "_run", "_carry"))

@@ -20,7 +20,7 @@ from fleetlens.functions.time import clock_text, event_date, hour_start
 from fleetlens.operators.naming import attach_sensors, select_sensors
 from fleetlens.operators.ranges import completeness, filter_dates
 from fleetlens.operators.ranking import ordered_index
-from fleetlens.operators.reshape import channel_rows, to_long
+from fleetlens.operators.reshape import channel_rows
 from fleetlens.operators.thresholds import threshold_long
 from fleetlens.plans import inputs
 from fleetlens.plans.reference_sql import (BASE_CTE, KIND_SQL, exact_mean_sql, in_range_sql,
@@ -39,27 +39,36 @@ def in_range_named(spark: SparkSession, data_dir: str, start=None, end=None,
 
 
 def report_rows(in_range: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
-    """Long report rows: each complete channel's readings, plus threshold lines."""
+    """Long report rows: each complete channel's readings, plus threshold lines.
+
+    Completeness is one row per sensor, joined to the wide rows before they
+    are melted, so the join carries one row per reading rather than one per
+    reading and channel.
+    """
     known = in_range.where(F.col("kind").isNotNull())
-    flags = known.groupBy("sensor_name", "kind").agg(
+    flags = known.groupBy("sensor_name").agg(
         F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(f"n_{c}") for c in CHANNELS])
-    channels = channel_rows(
-        flags.select("sensor_name", "kind",
-                     *[(F.col(f"n_{c}") == F.col("rows")).alias(f"complete_{c}") for c in CHANNELS]),
-        ["sensor_name", "kind"], {"complete": "complete"})
-    ids = ["sensor_name", "kind", "seq", "ts"]
-    long = to_long(known.select(*ids, *CHANNELS), ids)
-    rows = (long.join(channels.where("complete").select("sensor_name", "variable"),
-                      ["sensor_name", "variable"], "left_semi")
-            .select("sensor_name", F.lit("reading").alias("role"), "seq", "ts", "variable", "value"))
+    complete = flags.select("sensor_name", *[(F.col(f"n_{c}") == F.col("rows")).alias(f"complete_{c}")
+                                             for c in CHANNELS])
+    kept = known.join(complete, "sensor_name").select(
+        "sensor_name", "kind", "seq", "ts",
+        *[F.when(F.col(f"complete_{c}"), F.col(c)).alias(c) for c in CHANNELS],
+        *[f"complete_{c}" for c in CHANNELS])
+    entries = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("value"),
+                                 F.col(f"complete_{c}").alias("complete")) for c in CHANNELS])
+    long = (kept.select("sensor_name", "kind", "seq", "ts", F.inline(entries))
+            .where(F.col("complete") & channel_belongs(F.col("kind"), F.col("variable"))))
+    rows = long.select("sensor_name", F.lit("reading").alias("role"), "seq", "ts", "variable", "value")
     if thresholds is not None:
-        lines = (channels.select("sensor_name", "variable")
-                 .join(F.broadcast(threshold_long(thresholds)).withColumnRenamed("channel", "variable"),
-                       "variable")
+        channels = F.when(F.col("kind") == "accel", F.array(*[F.lit(c) for c in ACCEL_CHANNELS])) \
+            .otherwise(F.array(*[F.lit(c) for c in CLIMATE_CHANNELS]))
+        sensors = known.select("sensor_name", "kind").distinct() \
+            .select("sensor_name", F.explode(channels).alias("channel"))
+        lines = (sensors.join(F.broadcast(threshold_long(thresholds)), "channel")
                  .select("sensor_name", F.lit("threshold").alias("role"),
                          F.lit(None).cast("long").alias("seq"),
                          F.lit(None).cast("timestamp_ntz").alias("ts"),
-                         "variable", F.col("threshold").alias("value")))
+                         F.col("channel").alias("variable"), F.col("threshold").alias("value")))
         rows = rows.unionByName(lines)
     return rows.select("sensor_name", report_title(F.col("sensor_name")).alias("title"),
                        "role", "seq", "ts", "variable", "value")
