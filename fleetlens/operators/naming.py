@@ -50,4 +50,5 @@ def attach_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     registry = with_kind(sensors.select("sensor_display_name", "sensor_name", "sid"))
     joined = readings.join(registry, "sid", "inner")
-    return joined.select(*NAMED_COLUMNS)
+    extra = ["event_date"] if "event_date" in readings.columns else []
+    return joined.select(*NAMED_COLUMNS, *extra)

@@ -1,10 +1,11 @@
 """Inputs shared by the jobs: readings and named readings of a data folder.
 
-Jobs take the folder holding the raw tables.  Readings are derived from the
-stored messages on the fly; a deployment that keeps the readings table
-written by :func:`fleetlens.plans.intake.ingest_messages` can pass that table
-to the DataFrame-level functions instead, and date filters then prune its
-event-date partitions.
+Jobs take the folder holding the raw tables.  By default readings are parsed
+from the stored messages on the fly.  A deployment that keeps the readings
+table written by :func:`fleetlens.plans.intake.ingest_messages` sets the
+session option ``fleetlens.readings.table`` to its path: jobs then read the
+parsed readings from there, and date ranges prune its event-date partitions
+instead of scanning all messages.
 """
 
 from __future__ import annotations
@@ -13,10 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.ingest import readings_from_messages
 from fleetlens.operators.naming import attach_sensors
+from fleetlens.sources.readings_store import read_readings
 from fleetlens.sources.tables import read_messages, read_registry_table, read_thresholds
 
 
+READINGS_TABLE_OPTION = "fleetlens.readings.table"
+
+
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of the stored messages (with ``event_date`` when read from
+    the stored readings table)."""
+    stored = spark.conf.get(READINGS_TABLE_OPTION, None)
+    if stored:
+        return read_readings(spark, stored, "messages").drop("source")
     return readings_from_messages(read_messages(spark, data_dir))
 
 

@@ -17,7 +17,7 @@ from fleetlens.functions.formatting import panel_title
 from fleetlens.functions.kinds import ACCEL, CLIMATE
 from fleetlens.functions.stats import micro_sum, rounded_mean
 from fleetlens.functions.time import shift_hours
-from fleetlens.operators.naming import attach_sensors, select_sensors, with_kind
+from fleetlens.operators.naming import NAMED_COLUMNS, attach_sensors, select_sensors, with_kind
 from fleetlens.operators.ranking import latest, nth_by_seq, tail
 from fleetlens.operators.reshape import chosen_channels, channel_rows, guide_rows, to_long
 from fleetlens.plans import inputs
@@ -66,7 +66,7 @@ def panel_values(named: DataFrame, minutes: int = 1,
 
 def named_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings attached to every registered name of their device, with the kind."""
-    return inputs.named_readings_of(spark, data_dir)
+    return inputs.named_readings_of(spark, data_dir).select(*NAMED_COLUMNS)
 
 
 def fleet_current_means(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:

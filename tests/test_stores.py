@@ -108,3 +108,17 @@ def test_registry_snapshots(spark, small_dir, tmp_path):
     assert version == 3
     missing = registry.list_sensors(spark, str(tmp_path / "nowhere"))
     assert missing.count() == 0 and missing.columns == ["sensor_display_name", "sensor_name", "sid", "kind"]
+
+
+def test_jobs_read_the_stored_readings_table(spark, medium_dir, tmp_path):
+    table = os.path.join(str(tmp_path), "readings")
+    intake.ingest_messages(spark, medium_dir, table, os.path.join(str(tmp_path), "q"))
+    spark.conf.set("fleetlens.readings.table", table)
+    try:
+        con = duck(medium_dir, {"range_start": "DATE '2025-04-10'", "range_end": "DATE '2025-04-20'"})
+        job = reports.export_table(spark, medium_dir, "2025-04-10", "2025-04-20")
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        assert "event_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert_same_rows(job, con, reports.EXPORT_TABLE_SQL)
+    finally:
+        spark.conf.unset("fleetlens.readings.table")
