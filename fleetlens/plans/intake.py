@@ -25,6 +25,7 @@ from fleetlens.plans.reference_sql import (FLAT_MESSAGES_SQL, READINGS_SQL, epoc
                                            event_time_sql, number_sql)
 from fleetlens.schemas import CHANNELS
 from fleetlens.sources.readings_store import read_readings, write_readings
+from fleetlens.sources.snapshots import read_snapshot, write_snapshot
 from fleetlens.sources.tables import read_lines, read_messages
 
 READING_FIELDS = schemas.READINGS.fieldNames()
@@ -52,8 +53,8 @@ def ingest_messages(spark: SparkSession, data_dir: str, table_path: str | None =
     path = _store(spark, data_dir, table_path)
     messages = read_messages(spark, data_dir)
     write_readings(readings_from_messages(messages), path, "messages")
-    quarantine_from_messages(messages).write.mode("overwrite").parquet(
-        quarantine_path or work_path(spark, "quarantine", data_dir))
+    write_snapshot(spark, quarantine_from_messages(messages),
+                   quarantine_path or work_path(spark, "quarantine", data_dir))
     return read_readings(spark, path, "messages").select(*READING_FIELDS)
 
 
@@ -61,8 +62,8 @@ def quarantine_messages(spark: SparkSession, data_dir: str,
                         quarantine_path: str | None = None) -> DataFrame:
     """Stored messages whose event time is missing or unreadable, with the reason."""
     path = quarantine_path or work_path(spark, "quarantine", data_dir)
-    quarantine_from_messages(read_messages(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.QUARANTINE).parquet(path)
+    write_snapshot(spark, quarantine_from_messages(read_messages(spark, data_dir)), path)
+    return read_snapshot(spark, path, schemas.QUARANTINE)
 
 
 def ingest_message_lines(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -76,8 +77,8 @@ def ingest_message_lines(spark: SparkSession, data_dir: str, table_path: str | N
     lines = read_lines(spark, data_dir)
     write_readings(readings_from_lines(lines).withColumn("received_at", F.lit(None).cast("timestamp")),
                    path, "lines")
-    quarantine_from_lines(lines).write.mode("overwrite").parquet(
-        quarantine_path or work_path(spark, "line_quarantine", data_dir))
+    write_snapshot(spark, quarantine_from_lines(lines),
+                   quarantine_path or work_path(spark, "line_quarantine", data_dir))
     return read_readings(spark, path, "lines").select(*LINE_FIELDS)
 
 

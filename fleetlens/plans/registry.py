@@ -18,7 +18,7 @@ from fleetlens.config import work_path
 from fleetlens.operators.naming import with_kind
 from fleetlens.operators.registry_requests import apply_requests, as_requests
 from fleetlens.plans.reference_sql import KIND_SQL
-from fleetlens.sources.snapshots import read_snapshot, version_path, write_snapshot
+from fleetlens.sources.snapshots import read_snapshot, write_snapshot
 from fleetlens.sources.tables import read_table
 
 STATUSES = T.StructType([
@@ -65,35 +65,40 @@ def _store(spark: SparkSession, data_dir: str, registry_path: str | None) -> str
 
 
 def run_requests(spark: SparkSession, registry: DataFrame, requests: DataFrame,
-                 registry_path: str, token: str | None = None) -> int:
+                 registry_path: str, token: str | None = None) -> str:
     """Apply requests to ``registry``, write the new snapshot and the statuses.
 
-    Returns the new version; its statuses sit in ``_statuses/v=<version>``.
+    Returns the new version's folder; its statuses are stored under
+    ``_statuses/<folder>`` before the version is committed.
     """
     new_registry, statuses = apply_requests(registry, requests)
-    version = write_snapshot(spark, new_registry, registry_path, token)
-    statuses.write.mode("overwrite").parquet(version_path(f"{registry_path}/_statuses", version))
-    return version
 
+    def save_statuses(folder: str) -> None:
+        statuses.write.mode("errorifexists").parquet(f"{registry_path}/_statuses/{folder}")
 
-def read_statuses(spark: SparkSession, registry_path: str, version: int) -> DataFrame:
-    return spark.read.schema(STATUSES).parquet(version_path(f"{registry_path}/_statuses", version))
+    _, folder = write_snapshot(spark, new_registry, registry_path, token, before_commit=save_statuses)
+    return folder
+
+
+def read_statuses(spark: SparkSession, registry_path: str, folder: str) -> DataFrame:
+    """Per-request statuses recorded with the registry version ``folder``."""
+    return spark.read.schema(STATUSES).parquet(f"{registry_path}/_statuses/{folder}")
 
 
 def register_sensors(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
     """Bulk-insert the add requests into the delivered registry; status per request."""
     path = _store(spark, data_dir, registry_path)
     adds = read_table(spark, data_dir, "registry_adds")
-    version = run_requests(spark, delivered_registry(spark, data_dir), as_requests(adds=adds), path)
-    return read_statuses(spark, path, version).select("request_id", "sensor_name", "status")
+    folder = run_requests(spark, delivered_registry(spark, data_dir), as_requests(adds=adds), path)
+    return read_statuses(spark, path, folder).select("request_id", "sensor_name", "status")
 
 
 def delete_sensors(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
     """Bulk-delete the requested names from the delivered registry; status per request."""
     path = _store(spark, data_dir, registry_path)
     deletes = read_table(spark, data_dir, "registry_deletes")
-    version = run_requests(spark, delivered_registry(spark, data_dir), as_requests(deletes=deletes), path)
-    return read_statuses(spark, path, version).select("request_id", "sensor_name", "status")
+    folder = run_requests(spark, delivered_registry(spark, data_dir), as_requests(deletes=deletes), path)
+    return read_statuses(spark, path, folder).select("request_id", "sensor_name", "status")
 
 
 def apply_registry_requests(spark: SparkSession, data_dir: str,

@@ -1,5 +1,10 @@
 """Export files: one folder of files per sensor, rows in time order.
 
+Each export run is a new committed version of the export table (see
+:mod:`fleetlens.sources.snapshots`): readers see the newest complete export,
+a rerun replaces it without deleting anything, and a run that stops midway
+is never visible.
+
 The export is written with ``partitionBy("sensor_name")``; Spark escapes
 characters that are unsafe in folder names and reads them back unchanged,
 so names with spaces or Unicode round-trip exactly.  Rows are range
@@ -14,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fleetlens.sources.snapshots import latest_path, write_snapshot
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField("row_index", T.IntegerType()),
     T.StructField("year", T.IntegerType()),
@@ -27,9 +34,10 @@ EXPORT_SCHEMA = T.StructType([
 FILE_COLUMNS = [f.name for f in EXPORT_SCHEMA.fields if f.name != "sensor_name"]
 
 
-def write_export(export: DataFrame, path: str, fmt: str = "csv",
-                 partitions: int | None = None) -> None:
-    """Replace the export at ``path`` with one folder per sensor.
+def write_export(export: DataFrame, root: str, fmt: str = "csv",
+                 partitions: int | None = None) -> str:
+    """Write the export as the newest version under ``root``, one folder per
+    sensor; returns the version's folder.
 
     CSV files carry a header; Parquet keeps types.  A sensor without rows
     gets no folder.
@@ -39,16 +47,23 @@ def write_export(export: DataFrame, path: str, fmt: str = "csv",
     ordered = (export.repartitionByRange(n, "sensor_name", "row_index")
                .sortWithinPartitions("sensor_name", "row_index")
                .select(*FILE_COLUMNS, "sensor_name"))
-    writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("sensor_name")
-    if fmt == "csv":
-        writer.option("header", "true").csv(path)
-    else:
-        writer.format(fmt).save(path)
+
+    def write(df: DataFrame, path: str) -> None:
+        writer = df.write.mode("errorifexists").partitionBy("sensor_name")
+        if fmt == "csv":
+            writer.option("header", "true").csv(path)
+        else:
+            writer.format(fmt).save(path)
+
+    _, folder = write_snapshot(spark, ordered, root, write=write)
+    return f"{root}/{folder}"
 
 
-def read_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Read an export back; ``sensor_name`` comes from the folder names."""
+def read_export(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
+    """Read the newest export back; ``sensor_name`` comes from the folder names."""
+    path = latest_path(spark, root)
+    if path is None:
+        return spark.createDataFrame([], EXPORT_SCHEMA).select("sensor_name", *FILE_COLUMNS)
     reader = spark.read.schema(EXPORT_SCHEMA)
     if fmt == "csv":
         df = reader.option("header", "true").csv(path)

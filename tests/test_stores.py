@@ -84,10 +84,10 @@ def test_export_round_trip_keeps_names_and_order(spark, tmp_path):
     root = write_tables(spark, str(tmp_path / "data"), sensor_registry=names, sensor_messages=msgs)
     expected = reports.export_table(spark, root)
     for fmt in ("csv", "parquet"):
-        path = str(tmp_path / f"export_{fmt}")
-        write_export(expected, path, fmt, partitions=4)
-        write_export(expected, path, fmt, partitions=4)
-        back = read_export(spark, path, fmt)
+        root = str(tmp_path / f"export_{fmt}")
+        write_export(expected, root, fmt, partitions=4)
+        path = write_export(expected, root, fmt, partitions=4)
+        back = read_export(spark, root, fmt)
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, expected.collect()))
         folders = [d for d in os.listdir(path) if d.startswith("sensor_name=")]
         assert len(folders) == 3
@@ -104,7 +104,7 @@ def test_registry_snapshots(spark, small_dir, tmp_path):
     assert registry.list_sensors(spark, small_dir, store).count() == final.count()
     statuses = registry.register_sensors(spark, small_dir, store)
     assert {r.status for r in statuses.collect()} <= {"added", "duplicate", "empty_field"}
-    version = write_snapshot(spark, registry.read_registry(spark, store), store)
+    version, _ = write_snapshot(spark, registry.read_registry(spark, store), store)
     assert version == 3
     missing = registry.list_sensors(spark, str(tmp_path / "nowhere"))
     assert missing.count() == 0 and missing.columns == ["sensor_display_name", "sensor_name", "sid", "kind"]
