@@ -56,3 +56,9 @@ def blank_incomplete(df: DataFrame, key: str = "sensor_name") -> DataFrame:
     for c in CHANNELS:
         joined = joined.withColumn(c, F.when(F.col(f"complete_{c}"), F.col(c)))
     return joined.drop(*[f"complete_{c}" for c in CHANNELS])
+
+
+def drop_incomplete_channels(df: DataFrame, key: str = "sensor_name") -> DataFrame:
+    """Per key, blank every channel with a missing value in the rows given
+    (a DataFrame cannot drop a column for some keys only)."""
+    return blank_incomplete(df, key)

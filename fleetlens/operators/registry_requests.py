@@ -85,3 +85,17 @@ def apply_requests(registry: DataFrame, requests: DataFrame) -> tuple[DataFrame,
     """(new registry, per-request statuses)."""
     statuses = request_statuses(registry, requests)
     return final_registry(registry, statuses), statuses
+
+
+def add_sensors(sensors: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bulk insert: (new registry, outcomes) for rows ``request_id,
+    sensor_display_name, sensor_name, sid``; never updates existing rows."""
+    registry, statuses = apply_requests(sensors, as_requests(adds=new))
+    return registry, statuses.select("request_id", "sensor_name", "status")
+
+
+def delete_sensors(sensors: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bulk delete by exact name: (new registry, outcomes) for rows
+    ``request_id, sensor_name``.  Readings are not touched."""
+    registry, statuses = apply_requests(sensors, as_requests(deletes=names))
+    return registry, statuses.select("request_id", "sensor_name", "status")

@@ -43,10 +43,23 @@ def delivered_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         return _empty_registry(spark)
 
 
-def read_registry(spark: SparkSession, registry_path: str) -> DataFrame:
-    """The newest complete snapshot of a registry store; empty if never written."""
+def read_registry(spark: SparkSession, registry_path: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """The newest complete snapshot of a registry store; empty if never written.
+
+    ``columns`` optionally projects the registry (the scan then reads only
+    those columns).
+    """
     snap = read_snapshot(spark, registry_path, schemas.SENSOR_REGISTRY)
-    return snap if snap is not None else _empty_registry(spark)
+    registry = snap if snap is not None else _empty_registry(spark)
+    return registry.select(*columns) if columns else registry
+
+
+def write_registry(spark: SparkSession, sensors: DataFrame, registry_path: str) -> str:
+    """Store ``sensors`` as the registry's next complete snapshot; returns its folder."""
+    _, folder = write_snapshot(spark, sensors.select(*schemas.SENSOR_REGISTRY.fieldNames()),
+                               registry_path)
+    return folder
 
 
 def list_sensors(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:

@@ -88,3 +88,21 @@ def test_outbox_sends_once(spark, golden, tmp_path):
     assert first == second == 5
     row = alerts.alert_outbox(spark, golden, day, day, recipients=["a@x", "b@x"], outbox_path=path).first()
     assert row.body == "Values exceeding the standard values are detected."
+
+
+def test_bulk_registry_operators(spark):
+    from fleetlens import schemas
+    from fleetlens.operators.registry_requests import add_sensors, delete_sensors
+    sensors = spark.createDataFrame([("A", "kasoku_1", "A1")], schemas.SENSOR_REGISTRY)
+    # Made-up requests: an empty field, an existing name, a name repeated in the batch.
+    new = spark.createDataFrame([(1, "", "kasoku_2", "B2"), (2, "X", "kasoku_1", "C3"),
+                                 (3, "N", "kasoku_3", "D4"), (4, "M", "kasoku_3", "E5")],
+                                "request_id long, sensor_display_name string, sensor_name string, sid string")
+    registry, outcomes = add_sensors(sensors, new)
+    assert {r.request_id: r.status for r in outcomes.collect()} == \
+        {1: "empty_field", 2: "duplicate", 3: "added", 4: "duplicate"}
+    assert sorted(r.sensor_name for r in registry.collect()) == ["kasoku_1", "kasoku_3"]
+    gone = spark.createDataFrame([(5, "kasoku_1 "), (6, "kasoku_1"), (7, None)], "request_id long, sensor_name string")
+    registry, outcomes = delete_sensors(registry, gone)
+    assert {r.request_id: r.status for r in outcomes.collect()} == {5: "not_found", 6: "deleted", 7: "empty_field"}
+    assert [r.sensor_name for r in registry.collect()] == ["kasoku_3"]
