@@ -50,16 +50,18 @@ def request_statuses(registry: DataFrame, requests: DataFrame) -> DataFrame:
     empty = F.when(F.col("op") == "add",
                    _blank(F.col("sensor_display_name")) | _blank(F.col("sensor_name"))
                    | _blank(F.col("sid"))).otherwise(_blank(F.col("sensor_name")))
-    marked = (requests.join(existing, "sensor_name", "left")
-              .withColumn("empty", empty))
+    marked = requests.withColumn("empty", empty)
+    # Requests with an empty field never change the registry and need no
+    # ordering; only the others are ranked per name.
+    refused = marked.where(F.col("empty")).select(*REQUEST_COLUMNS, F.lit("empty_field").alias("status"))
+    valid = marked.where(~F.col("empty")).join(existing, "sensor_name", "left")
     before = (Window.partitionBy("sensor_name").orderBy("request_id")
               .rowsBetween(Window.unboundedPreceding, -1))
-    last_kind = F.last(F.when(~F.col("empty"), F.col("op") == "add"), ignorenulls=True).over(before)
+    last_kind = F.last(F.col("op") == "add").over(before)
     exists = F.coalesce(last_kind, F.col("existed"), F.lit(False))
-    status = (F.when(F.col("empty"), F.lit("empty_field"))
-              .when(F.col("op") == "add", F.when(exists, F.lit("duplicate")).otherwise(F.lit("added")))
+    status = (F.when(F.col("op") == "add", F.when(exists, F.lit("duplicate")).otherwise(F.lit("added")))
               .otherwise(F.when(exists, F.lit("deleted")).otherwise(F.lit("not_found"))))
-    return marked.withColumn("status", status).select(*REQUEST_COLUMNS, "status")
+    return valid.withColumn("status", status).select(*REQUEST_COLUMNS, "status").unionByName(refused)
 
 
 def final_registry(registry: DataFrame, statuses: DataFrame) -> DataFrame:
