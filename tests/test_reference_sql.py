@@ -34,6 +34,7 @@ WHOLE = [
     (fleet.reading_gaps, fleet.READING_GAPS_SQL),
     (fleet.sensor_sessions, fleet.SENSOR_SESSIONS_SQL),
     (fleet.low_battery, fleet.LOW_BATTERY_SQL),
+    (fleet.battery_trend, fleet.BATTERY_TREND_SQL),
     (registry.list_sensors, registry.LIST_SENSORS_SQL),
     (registry.register_sensors, registry.REGISTER_SENSORS_SQL),
     (registry.delete_sensors, registry.DELETE_SENSORS_SQL),
