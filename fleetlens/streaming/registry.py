@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.registry_requests import as_requests
 from fleetlens.plans.registry import read_registry, run_requests
-from fleetlens.sources.snapshots import has_token, latest_commit
+from fleetlens.sources.snapshots import log_state
 from fleetlens.streaming.sources import REFRESH, request_streams, start
 
 
@@ -32,10 +32,10 @@ def stream_registry_requests(spark: SparkSession, adds_path: str, deletes_path:
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         token = f"batch:{batch_id}"
-        if has_token(session, registry_path, token):
+        _, folder, done = log_state(session, registry_path, token)
+        if done:
             return
-        current = read_registry(session, registry_path) if latest_commit(session, registry_path) \
-            else initial
+        current = read_registry(session, registry_path) if folder else initial
         run_requests(session, current, batch, registry_path, token)
 
     writer = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)

@@ -24,7 +24,7 @@ from fleetlens.operators.naming import attach_sensors
 from fleetlens.operators.ranking import ORDER
 from fleetlens.operators.reshape import channel_rows
 from fleetlens.schemas import CHANNELS
-from fleetlens.sources.snapshots import has_token, read_snapshot, write_snapshot
+from fleetlens.sources.snapshots import log_state, read_snapshot, write_snapshot
 from fleetlens.streaming.sources import REFRESH, message_stream, start
 
 CURRENT_FIELDS = ("sid", "seq", "ts_ms", "ts", "power", *CHANNELS)
@@ -57,11 +57,12 @@ def upsert_snapshot(spark: SparkSession, updates: DataFrame, root: str, keys: Se
     For tables bounded by the fleet size (one row per device or per sensor
     and channel).  A write already committed under ``token`` is skipped.
     """
-    if token is not None and has_token(spark, root, token):
+    _, folder, done = log_state(spark, root, token)
+    if done:
         return
-    current = read_snapshot(spark, root, updates.schema)
-    merged = updates if current is None else (
-        current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
+    merged = updates if folder is None else (
+        spark.read.schema(updates.schema).parquet(f"{root}/{folder}")
+        .join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
     write_snapshot(spark, merged, root, token)
 
 
@@ -105,11 +106,12 @@ def merge_current(spark: SparkSession, batch: DataFrame, root: str, token: str |
     """Merge readings into the current-values table: a device's row is replaced
     only by a later reading by ORDER, so an older late reading never wins and
     merging the same readings twice changes nothing."""
-    if token is not None and has_token(spark, root, token):
+    _, folder, done = log_state(spark, root, token)
+    if done:
         return
     fresh = latest_per_device(batch)
-    current = read_snapshot(spark, root, fresh.schema)
-    merged = fresh if current is None else latest_per_device(current.unionByName(fresh))
+    merged = fresh if folder is None else latest_per_device(
+        spark.read.schema(CURRENT_VALUES).parquet(f"{root}/{folder}").unionByName(fresh))
     write_snapshot(spark, merged, root, token)
 
 
