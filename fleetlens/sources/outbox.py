@@ -23,7 +23,15 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str) -> None:
-    """Append messages whose alert_id is not yet in the outbox."""
-    existing = read_outbox(spark, path).select("alert_id")
-    fresh = messages.dropDuplicates(["alert_id"]).join(existing, "alert_id", "left_anti")
+    """Append messages whose alert_id is not yet in the outbox.
+
+    The outbox only grows, so it is never shuffled whole: its ids are first
+    reduced to those of this run's messages (a semi join against the run's
+    ids, at most one per sensor and rule), and the anti join then runs
+    against that small set.
+    """
+    batch = messages.dropDuplicates(["alert_id"])
+    seen = (read_outbox(spark, path).select("alert_id")
+            .join(batch.select("alert_id"), "alert_id", "left_semi"))
+    fresh = batch.join(seen, "alert_id", "left_anti")
     fresh.select(*schemas.OUTBOX.fieldNames()).write.mode("append").parquet(path)
