@@ -102,3 +102,19 @@ def test_line_validity(spark):
                                          (123456789.5, "123456789.5"), (0.0, "0.0"), (-0.001, "-0.001")])
 def test_decimal_text(spark, value, text):
     assert spark.range(1).select(decimal_text(F.lit(value)).alias("t")).first().t == text
+
+
+def test_items_from_json_files(spark, tmp_path):
+    from fleetlens.operators.ingest import readings_from_messages
+    from fleetlens.sources.tables import read_items
+    # Made-up messages in two files: numbers bare or quoted, keys missing.
+    (tmp_path / "a.json").write_text(
+        '{"timestamp": 1675036805999, "payload": {"Serial_ID": "A1", "power": 3000, "X": 0, "Y": "-2.5", "Z": "1.5"}}\n')
+    (tmp_path / "b.json").write_text(
+        '{"timestamp": "1675036810000", "payload": {"Serial_ID": "B2", "power": "2800", "temperature": 20.0, "humidity": "50"}}\n'
+        '{"timestamp": "N/A", "payload": {"Serial_ID": "B2"}}\n')
+    rows = {r.sid: r for r in readings_from_messages(read_items(spark, str(tmp_path), "json")).collect()}
+    assert set(rows) == {"A1", "B2"}
+    assert (rows["A1"].x, rows["A1"].y, rows["A1"].z, rows["A1"].power) == (0.0, -2.5, 1.5, "3000")
+    assert (rows["B2"].temp, rows["B2"].humid, rows["B2"].ts_ms) == (20.0, 50.0, 1675036810000)
+    assert str(rows["A1"].ts) == "2023-01-30 00:00:05"
