@@ -52,3 +52,21 @@ def attach_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     joined = readings.join(registry, "sid", "inner")
     extra = ["event_date"] if "event_date" in readings.columns else []
     return joined.select(*NAMED_COLUMNS, *extra)
+
+
+def named_from_messages(messages: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Named readings straight from stored messages, joined before parsing.
+
+    The registry is matched on the raw device id first, so unregistered
+    messages are never parsed, and a job that keeps one sensor kind parses
+    only that kind's messages (the kind filter applies to the registry side
+    of the join).
+    """
+    from fleetlens.operators.ingest import parse_readings
+
+    registry = with_kind(sensors.select("sensor_display_name", "sensor_name", "sid")) \
+        .withColumnRenamed("sid", "_sid")
+    joined = messages.withColumn("_sid", F.col("payload.Serial_ID")).join(registry, "_sid")
+    parsed = parse_readings(joined, F.col("seq"), F.col("timestamp"), F.col("payload"),
+                            keep=["sensor_name", "sensor_display_name", "kind"])
+    return parsed.where(F.col("ts_ms").isNotNull()).select(*NAMED_COLUMNS)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.ingest import readings_from_messages
-from fleetlens.operators.naming import attach_sensors
+from fleetlens.operators.naming import attach_sensors, named_from_messages
 from fleetlens.sources.readings_store import read_readings
 from fleetlens.sources.tables import read_messages, read_registry_table, read_thresholds
 
@@ -34,8 +34,13 @@ def registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_registry_table(spark, data_dir)
 
 
-def named_readings_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return attach_sensors(readings(spark, data_dir), registry(spark, data_dir))
+def named_readings_of(spark: SparkSession, data_dir: str,
+                      sensors: DataFrame | None = None) -> DataFrame:
+    """Readings joined to the registry (or to ``sensors``, a chosen part of it)."""
+    sensors = registry(spark, data_dir) if sensors is None else sensors
+    if spark.conf.get(READINGS_TABLE_OPTION, None):
+        return attach_sensors(readings(spark, data_dir), sensors)
+    return named_from_messages(read_messages(spark, data_dir), sensors)
 
 
 def threshold_set(spark: SparkSession, data_dir: str, set_id: int = 1) -> DataFrame:

@@ -17,7 +17,7 @@ from fleetlens.functions.formatting import panel_title
 from fleetlens.functions.kinds import ACCEL, CLIMATE
 from fleetlens.functions.stats import micro_sum, rounded_mean
 from fleetlens.functions.time import shift_hours
-from fleetlens.operators.naming import NAMED_COLUMNS, attach_sensors, select_sensors, with_kind
+from fleetlens.operators.naming import NAMED_COLUMNS, select_sensors, with_kind
 from fleetlens.operators.ranking import latest, nth_by_seq, tail
 from fleetlens.operators.reshape import chosen_channels, channel_rows, guide_rows, to_long
 from fleetlens.plans import inputs
@@ -93,7 +93,7 @@ def sensor_panel(spark: SparkSession, data_dir: str, names: Iterable[str] | None
     ``names`` defaults to every registered sensor; an empty list is an error.
     """
     chosen = select_sensors(inputs.registry(spark, data_dir), names, require=True)
-    named = attach_sensors(inputs.readings(spark, data_dir), chosen)
+    named = inputs.named_readings_of(spark, data_dir, chosen)
     values = panel_values(named, minutes)
     return (values.join(_titles(chosen, named), "sensor_name", "left")
             .select("sensor_name", "kind", "variable", "ts", "current", "mean", "battery", "title"))
@@ -108,7 +108,7 @@ def chart_series(spark: SparkSession, data_dir: str, names: Iterable[str] | None
     channel of its kind, plus one per chosen guide line on accelerometers.
     """
     chosen = select_sensors(inputs.registry(spark, data_dir), names)
-    named = attach_sensors(inputs.readings(spark, data_dir), chosen)
+    named = inputs.named_readings_of(spark, data_dir, chosen)
     recent = tail(named.where(F.col("kind").isNotNull()), rows_for(minutes))
     ids = ["sensor_name", "kind", "seq", "ts"]
     series = to_long(recent.select(*ids, *CHANNELS), ids, chosen_channels(channels))

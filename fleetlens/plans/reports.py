@@ -17,7 +17,7 @@ from fleetlens.functions.formatting import report_title
 from fleetlens.functions.kinds import ACCEL_CHANNELS, CLIMATE_CHANNELS, channel_belongs
 from fleetlens.functions.stats import exact_mean, micro_sum
 from fleetlens.functions.time import clock_text, event_date, hour_start
-from fleetlens.operators.naming import attach_sensors, select_sensors
+from fleetlens.operators.naming import select_sensors
 from fleetlens.operators.ranges import completeness, filter_dates
 from fleetlens.operators.ranking import ordered_index
 from fleetlens.operators.reshape import channel_rows
@@ -35,7 +35,7 @@ SLOTS_PER_DAY = 17280.0
 def in_range_named(spark: SparkSession, data_dir: str, start=None, end=None,
                    names: Iterable[str] | None = None) -> DataFrame:
     chosen = select_sensors(inputs.registry(spark, data_dir), names)
-    return filter_dates(attach_sensors(inputs.readings(spark, data_dir), chosen), start, end)
+    return filter_dates(inputs.named_readings_of(spark, data_dir, chosen), start, end)
 
 
 def report_rows(in_range: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
