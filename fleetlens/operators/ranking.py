@@ -9,8 +9,9 @@ land in a single task:
 * tails and picks by rank use a ranking filter that Spark turns into a
   per-partition group limit before the shuffle;
 * full per-sensor numbering and neighbour lookups split each sensor's rows
-  into time buckets, work inside buckets, and stitch buckets together through
-  a small per-bucket summary.
+  into time buckets (an hour, or narrower for a sensor busy enough to need
+  it), work inside buckets, and stitch buckets together through a small
+  per-bucket summary.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 ORDER = ("ts_ms", "seq")
 
-# Width of the time buckets that split a sensor's history for numbering and
-# neighbour lookups (one hour of event time).
+# Widest time bucket that splits a sensor's history for numbering and
+# neighbour lookups (one hour of event time), and the most rows one bucket
+# should hold; a busier sensor gets narrower buckets (see choose_bucket_ms).
 BUCKET_MS = 3_600_000
+BUCKET_ROWS = 1_000_000
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -77,14 +80,39 @@ def _bucket(ts_ms: Column, bucket_ms: int) -> Column:
     return F.floor(ts_ms / F.lit(float(bucket_ms))).cast("long")
 
 
-def _bucketed(df: DataFrame, keys: list[str], bucket_ms: int) -> tuple[DataFrame, Window]:
+def choose_bucket_ms(df: DataFrame, key: str | Sequence[str], widest_ms: int = BUCKET_MS,
+                     max_rows: int = BUCKET_ROWS, refinements: int = 6) -> int:
+    """A bucket width that keeps every (key, bucket) group under ``max_rows``.
+
+    A partial aggregate counts rows per key and bucket; only the largest count
+    comes back to the driver.  While it exceeds ``max_rows`` the width shrinks
+    (at least halving) and is checked again, down to one millisecond.  A
+    fleet without busy sensors costs one aggregate.
+    """
+    keys = _keys(key)
+    width = widest_ms
+    for _ in range(refinements):
+        counts = df.groupBy(*keys, _bucket(F.col("ts_ms"), width).alias("_b")).count()
+        peak = counts.agg(F.max("count").alias("peak")).first()["peak"]
+        if not peak or peak <= max_rows or width == 1:
+            break
+        width = max(1, min(width // 2, width // -(-peak // max_rows)))
+    return width
+
+
+def _resolve(df: DataFrame, keys: list[str], bucket_ms) -> int:
+    return choose_bucket_ms(df, keys) if bucket_ms == "auto" else int(bucket_ms)
+
+
+def _bucketed(df: DataFrame, keys: list[str], bucket_ms) -> tuple[DataFrame, Window]:
     """Rows with their time bucket, and the window over (key, bucket) in ORDER.
 
     Every step below runs on this window, so the rows are shuffled once, by
     (key, bucket); per-bucket summaries are aggregated from the windowed rows
     (already partitioned that way) and are far smaller than the rows.
     """
-    staged = df.withColumn("_bucket", _bucket(F.col("ts_ms"), bucket_ms))
+    width = _resolve(df, keys, bucket_ms)
+    staged = df.withColumn("_bucket", _bucket(F.col("ts_ms"), width))
     return staged, Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
 
 
@@ -93,7 +121,7 @@ def _earlier_buckets(keys: list[str]) -> Window:
 
 
 def ordered_index(df: DataFrame, key: str | Sequence[str], index_col: str = "row_index",
-                  bucket_ms: int = BUCKET_MS) -> DataFrame:
+                  bucket_ms: int | str = "auto") -> DataFrame:
     """Number each key's rows from 0 in ORDER.
 
     Rows are numbered inside (key, time bucket) groups; each bucket's offset is
@@ -123,7 +151,7 @@ def _with_prev(staged: DataFrame, local: Window, keys: list[str], prev_col: str)
 
 
 def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "prev_ms",
-                     bucket_ms: int = BUCKET_MS) -> DataFrame:
+                     bucket_ms: int | str = "auto") -> DataFrame:
     """Add the ``ts_ms`` of each row's predecessor in ORDER within its key.
 
     Null for a key's first row.  Inside a bucket the predecessor comes from a
@@ -137,7 +165,7 @@ def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "p
 
 def with_session_start(df: DataFrame, key: str | Sequence[str], gap_ms: int,
                        start_col: str = "session_start_ms",
-                       bucket_ms: int = BUCKET_MS) -> DataFrame:
+                       bucket_ms: int | str = "auto") -> DataFrame:
     """Add the ``ts_ms`` of the first row of each row's reporting session.
 
     A session is a maximal run of a key's rows in ORDER whose neighbours lie
