@@ -31,7 +31,7 @@ def to_long(df: DataFrame, ids: Sequence[str], channels: Sequence[str] | None =
     chans = list(channels) if channels is not None else list(CHANNELS)
     if not chans:
         return df.select(*ids, F.lit(None).cast("string").alias("variable"),
-                         F.lit(None).cast("double").alias("value")).limit(0)
+                         F.lit(None).cast("double").alias("value")).where(F.lit(False))
     long = df.unpivot(list(ids), chans, "variable", "value")
     if kind_col:
         long = long.where(channel_belongs(F.col(kind_col), F.col("variable")))
