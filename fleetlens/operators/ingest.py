@@ -133,3 +133,18 @@ def quarantine_from_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("json_ok"), F.lit("unreadable_timestamp")).otherwise(F.lit("invalid_json"))
     return (parse_lines(lines).where(~F.col("valid"))
             .select("line_no", "body", reason.alias("reason")))
+
+
+_ROUTE_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("payload", T.StructType([T.StructField("fw", T.StringType())])),
+])
+
+
+def line_routes(lines: DataFrame) -> DataFrame:
+    """Parsed lines with the gateway ``topic`` and device firmware ``fw``
+    they carry (null when absent or when the line is not one JSON object)."""
+    parsed = parse_lines(lines)
+    route = F.from_json(F.col("body"), _ROUTE_SCHEMA, _STRICT_JSON)
+    return parsed.select("*", F.when(F.col("json_ok"), route["topic"]).alias("topic"),
+                         F.when(F.col("json_ok"), route["payload"]["fw"]).alias("fw"))

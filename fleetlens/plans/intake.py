@@ -16,7 +16,8 @@ from fleetlens import schemas
 from fleetlens.config import work_path
 from fleetlens.functions.text import number_failed, parse_epoch_ms
 from fleetlens.functions.time import epoch_millis, event_date
-from fleetlens.operators.ingest import (CHANNEL_FIELDS, flatten_messages, quarantine_from_lines,
+from fleetlens.operators.ingest import (CHANNEL_FIELDS, flatten_messages, line_routes,
+                                        quarantine_from_lines,
                                         quarantine_from_messages, parse_readings,
                                         readings_from_lines, readings_from_messages)
 from fleetlens.operators.reshape import to_long
@@ -207,6 +208,18 @@ def hourly_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("sid").alias("devices")))
 
 
+def gateway_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gateway intake quality per topic and firmware: lines, usable readings,
+    lines that are not one valid JSON message, and lines whose event time
+    cannot be read.  Lines that are not JSON fall under a null topic."""
+    routes = line_routes(read_lines(spark, data_dir))
+    return routes.groupBy("topic", "fw").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("valid")).alias("readings"),
+        F.count_if(~F.col("json_ok")).alias("invalid_json"),
+        F.count_if(F.col("json_ok") & ~F.col("valid")).alias("unreadable_timestamp"))
+
+
 # Rank error allowed for approximate quantiles is 1% of the group; an accuracy
 # of 10,000 keeps the sketch's rank error at 0.01% of the group.
 QUANTILE_ACCURACY = 10_000

@@ -57,3 +57,38 @@ def test_distinct_devices_daily(spark, medium_dir):
     assert set(got) == set(exact)
     for day, sids in exact.items():
         assert abs(got[day] - len(sids)) <= 0.02 * len(sids)
+
+
+def test_gateway_line_quality_matches_strict_json(spark, medium_dir):
+    import json
+    import re
+    from collections import Counter
+    from fleetlens.sources.tables import read_lines
+
+    def classify(body):
+        try:
+            obj = json.loads(body, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            return None, None, "invalid"
+        if not isinstance(obj, dict) or not isinstance(obj.get("payload"), dict):
+            return None, None, "invalid"
+        topic = obj.get("topic")
+        fw = obj["payload"].get("fw")
+        topic = None if topic is None else (topic if isinstance(topic, str) else json.dumps(topic))
+        fw = None if fw is None else (fw if isinstance(fw, str) else json.dumps(fw))
+        ts = obj.get("timestamp")
+        text = None if ts is None else (ts if isinstance(ts, str) else json.dumps(ts))
+        ok = text is not None and re.fullmatch(r"[+-]?[0-9]+", text.strip(" \t\n\r\f\x0b")) \
+            and -2**63 <= int(text.strip(" \t\n\r\f\x0b")) < 2**63
+        return topic, fw, "reading" if ok else "unreadable"
+
+    want = Counter()
+    for r in read_lines(spark, medium_dir).collect():
+        topic, fw, kind = classify(r.body)
+        want[(topic, fw, kind)] += 1
+    got = Counter()
+    for r in intake.gateway_line_quality(spark, medium_dir).collect():
+        got[(r.topic, r.fw, "reading")] += r.readings
+        got[(r.topic, r.fw, "invalid")] += r.invalid_json
+        got[(r.topic, r.fw, "unreadable")] += r.unreadable_timestamp
+    assert +got == +want
