@@ -192,7 +192,9 @@ def _panel_function(size: int):
         for frame in frames:
             sensor.add(frame)
         state.update(sensor.saved())
-        yield pd.DataFrame(sensor.panel_rows(key[0]), columns=PANEL.fieldNames())
+        rows = sensor.panel_rows(key[0])
+        if rows:
+            yield pd.DataFrame(rows, columns=PANEL.fieldNames())
     return fold
 
 
