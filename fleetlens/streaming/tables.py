@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.config import checkpoint_root
 from fleetlens.functions.stats import exact_mean, micro_sum
 from fleetlens.functions.time import event_date
 from fleetlens.operators.ingest import readings_from_messages
@@ -87,6 +88,7 @@ def upsert_by_date(spark: SparkSession, updates: DataFrame, path: str, keys: Seq
         merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
     except AnalysisException:
         merged = updates
+    checkpoint_root(spark)
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
