@@ -38,3 +38,9 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def plain_columns(df: DataFrame, **columns: str | Column) -> DataFrame:
     """Only the given columns under the given names, whatever else ``df`` holds."""
     return df.select(*(F.col(c).alias(k) if isinstance(c, str) else c.alias(k) for k, c in columns.items()))
+
+
+def bounded_sample(df: DataFrame, id_col: str, most: int) -> DataFrame:
+    """About ``most`` rows, or all if there are fewer, picked by a hash of their ids."""
+    share = min(1.0, most / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share * 1_000_000)
