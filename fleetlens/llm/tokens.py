@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 MEMO_PARTS = 400_000
+ENCODED_AT_ONCE = 2_000
 
 _INNER_SPACE = re.compile(r"\s \s|\s \Z")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -27,38 +28,67 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class Memo(dict):
+class Memo:
     """Values of text parts, worked out in batches for parts that are new."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable]):
-        super().__init__()
+        self.values: dict = {}
         self.encode = encode
 
-    def learn(self, parts: Iterable[list[str]]) -> None:
-        if len(self) > MEMO_PARTS:
-            self.clear()
-        new = list(set().union(*parts).difference(self))
-        self.update(zip(new, self.encode(new)))
+    def lookup(self, parts: list[list[str]]) -> Callable:
+        """A function that gives the value of any part in ``parts``."""
+        if len(self.values) > MEMO_PARTS:
+            self.values.clear()
+        new = list(set().union(*parts).difference(self.values))
+        self.values.update(zip(new, self.encode(new)))
+        return self.values.__getitem__
+
+
+def _load(content: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encodings(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encoding]:
+    for at in range(0, len(texts), ENCODED_AT_ONCE):
+        yield from tokenizer.encode_batch_fast(texts[at:at + ENCODED_AT_ONCE], add_special_tokens=False)
 
 
 class WordIds:
     """Ids of texts under a tokenizer that drops white space between words.
 
     Texts are cut at spaces and line feeds; each word's ids are those it has
-    anywhere, so joined they are the ids of the whole text.
+    anywhere, so joined they are the ids of the whole text.  Words of plain
+    letters, with or without one mark after them, need none of the tokenizer's
+    steps before the merges but lower-casing.
     """
 
     def __init__(self, content: str):
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.memo = Memo(lambda new: (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+        self.tokenizer = _load(content)
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.marks = dict(zip(".,;:!?", map(self._ids, _encodings(self.tokenizer, list(".,;:!?"))))) | {"": b""}
+        self.memo = Memo(self._encode_words)
+
+    @staticmethod
+    def _ids(encoding: Encoding) -> bytes:
+        return array("I", encoding.ids).tobytes()
+
+    def _encode_words(self, new: list[str]) -> list[bytes]:
+        marks = [w[-1:] if w[-1:] in self.marks else "" for w in new]
+        stems = [w[:-1] if m else w for w, m in zip(new, marks)]
+        plain = [s.isascii() and s.isalpha() for s in stems]
+        merged = map(self._ids, _encodings(self.merges, [s.lower() for s, p in zip(stems, plain) if p]))
+        others = map(self._ids, _encodings(self.tokenizer, [w for w, p in zip(new, plain) if not p]))
+        return [next(merged) + self.marks[m] if p else next(others) for m, p in zip(marks, plain)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         parts = [t.replace("\n", " ").split(" ") for t in texts]
-        self.memo.learn(parts)
-        return [b"".join(map(self.memo.__getitem__, p)) for p in parts]
+        ids = self.memo.lookup(parts)
+        return [b"".join(map(ids, p)) for p in parts]
 
 
 class ByteCounts:
@@ -69,16 +99,13 @@ class ByteCounts:
     """
 
     def __init__(self, content: str):
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        count = lambda texts: (len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        tokenizer = _load(content)
+        count = lambda texts: map(len, _encodings(tokenizer, texts))
         self.first = Memo(count)
         self.later = Memo(lambda new: count([" " + p for p in new]))
 
     def count(self, texts: list[str]) -> list[int]:
         parts = [(_SAFE_SPACE.split(t) if _INNER_SPACE.search(t) else t.split(" ")) for t in texts]
         heads = [p.pop(0) for p in parts]
-        self.first.learn([heads])
-        self.later.learn(parts)
-        return [self.first[h] + sum(map(self.later.__getitem__, p)) for h, p in zip(heads, parts)]
+        first, later = self.first.lookup([heads]), self.later.lookup(parts)
+        return [first(h) + sum(map(later, p)) for h, p in zip(heads, parts)]
