@@ -3,7 +3,7 @@
 Encoding a long text again and again splits it into the same words.  The
 encoders here cut texts where the tokenizer's own rules never join the two
 sides, encode each distinct part once per task and put the results together.
-The parts they remember are bounded by ``MEMO_PARTS``.
+They remember twice ``MEMO_PARTS`` parts at most, and those of the texts at hand.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 from tokenizers import Encoding, Tokenizer
 
-MEMO_PARTS = 400_000
+MEMO_PARTS = 120_000
 ENCODED_AT_ONCE = 2_000
 
 _INNER_SPACE = re.compile(r"\s \s|\s \Z")
@@ -33,13 +33,17 @@ class Memo:
 
     def __init__(self, encode: Callable[[list[str]], Iterable]):
         self.values: dict = {}
+        self.older: dict = {}
         self.encode = encode
 
     def lookup(self, parts: list[list[str]]) -> Callable:
         """A function that gives the value of any part in ``parts``."""
-        if len(self.values) > MEMO_PARTS:
-            self.values.clear()
-        new = list(set().union(*parts).difference(self.values))
+        if len(self.values) > MEMO_PARTS:  # common parts come back from the older half
+            self.older, self.values = self.values, {}
+        missing = set().union(*parts).difference(self.values)
+        again = missing.intersection(self.older)
+        self.values.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(missing.difference(again))
         self.values.update(zip(new, self.encode(new)))
         return self.values.__getitem__
 
