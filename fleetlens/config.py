@@ -27,6 +27,9 @@ RECOMMENDED_CONF = {
 }
 
 
+OUTPUTS_DIR = "fleetlens.outputs.dir"
+
+
 def build_session(master: str | None = None, app_name: str = "fleetlens",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -69,11 +72,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
-    """A stable folder for ``job`` below the shared checkpoint folder.
+    """A stable folder for ``job`` below ``fleetlens.outputs.dir``.
+
+    Set that to shared storage to keep outputs (an outbox, a registry, current
+    values) from one application to the next.  Without it they lie below the
+    checkpoint folder, which is new in every application.
 
     ``parts`` (usually the input folder) are hashed into the name, so the same
     job over the same input always lands in the same place and a rerun
     replaces its earlier output instead of adding to it.
     """
     digest = hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/fleetlens/{job}/{digest}"
+    root = spark.conf.get(OUTPUTS_DIR, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/fleetlens/{job}/{digest}"

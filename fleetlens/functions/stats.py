@@ -10,6 +10,8 @@ the mean is finished from that exact sum:
 * :func:`exact_mean` is the double nearest to the exact mean.
 
 Values are held to six decimals, which covers every reading a device sends.
+A group with a value too large for that (1e14 or more) gets its ordinary
+double mean instead.
 """
 
 from __future__ import annotations
@@ -21,22 +23,26 @@ MICRO = 1_000_000
 
 
 def micro_units(value: Column) -> Column:
-    """A channel value as an integer count of millionths (decimal, exact)."""
-    return F.round(value * F.lit(float(MICRO))).cast("decimal(20,0)")
+    """A channel value as an integer count of millionths (decimal, exact); null if it is too large."""
+    return F.round(value * F.lit(float(MICRO))).try_cast("decimal(20,0)")
 
 
 def micro_sum(value: Column) -> Column:
-    """Aggregate: exact sum of ``value`` in micro-units (nulls skipped)."""
-    return F.sum(micro_units(value))
+    """Aggregate: exact sum of ``value`` in micro-units (nulls skipped), and
+    the double sum where a value is too large for an exact one."""
+    too_large = F.count_if(value.isNotNull() & micro_units(value).isNull()) > 0
+    return F.struct(F.sum(micro_units(value)).alias("exact"), F.when(too_large, F.sum(value)).alias("plain"))
 
 
-def rounded_mean(total_micro: Column, count: Column, places: int = 4) -> Column:
+def rounded_mean(total: Column, count: Column, places: int = 4) -> Column:
     """Exact mean of the summed values, rounded half to even at ``places``.
 
-    ``total_micro / (count * 10**(6 - places))`` is split into an integer
+    ``total`` comes from :func:`micro_sum`.  Its exact part, divided by
+    ``count * 10**(6 - places)``, is split into an integer
     quotient and remainder, so the rounding decision is exact.  Null when
     ``count`` is 0.
     """
+    total_micro = total["exact"]
     divisor = (count * F.lit(10 ** (6 - places))).cast("decimal(20,0)")
     quotient = F.call_function("div", total_micro, divisor)
     remainder = total_micro - quotient * divisor
@@ -47,14 +53,16 @@ def rounded_mean(total_micro: Column, count: Column, places: int = 4) -> Column:
     twice = remainder * 2
     bump = (twice > divisor) | ((twice == divisor) & (F.pmod(quotient, F.lit(2)) == 1))
     units = quotient + F.when(bump, F.lit(1)).otherwise(F.lit(0))
-    return F.when(count > 0, units.cast("double") / F.lit(float(10 ** places)))
+    scale = F.lit(float(10 ** places))
+    return F.when(total["plain"].isNotNull(), F.rint(total["plain"] / count * scale) / scale).when(
+        count > 0, units.cast("double") / scale)
 
 
-def exact_mean(total_micro: Column, count: Column) -> Column:
+def exact_mean(total: Column, count: Column) -> Column:
     """The double nearest to the exact mean; null when ``count`` is 0.
 
     Both operands are integers a double holds exactly (sums below 2**53
     micro-units), and IEEE division rounds correctly.
     """
-    return F.when(count > 0, total_micro.cast("double")
-                  / (count * F.lit(MICRO)).cast("double"))
+    return F.when(total["plain"].isNotNull(), total["plain"] / count).when(
+        count > 0, total["exact"].cast("double") / (count * F.lit(MICRO)).cast("double"))

@@ -2,39 +2,31 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.config import work_path
 from fleetlens.plans import inputs
 from fleetlens.plans.reference_sql import READINGS_SQL
-from fleetlens.sources.snapshots import read_snapshot
+from fleetlens.sources.snapshots import newest_token, read_snapshot
 from fleetlens.streaming.tables import CURRENT_FIELDS, CURRENT_VALUES, merge_current
 
 
-def upsert_current_values(spark: SparkSession, data_dir: str, table_root: str | None = None,
-                          batch_days: int = 7) -> DataFrame:
-    """Merge the readings into the current-values table in arrival order.
+def upsert_current_values(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge newly arrived readings into the current-values table and return it.
 
-    Readings are taken in batches of ``batch_days`` days of arrival time
-    (``received_at``), oldest first; each batch is merged once, under a token
-    naming its arrival window, so a stopped job resumes with the first
-    unmerged batch and a repeated batch changes nothing.  Returns the table.
+    The table's log keeps the latest arrival time (``received_at``) that has
+    been merged.  A run merges all readings from that moment on in one batch;
+    merging a reading twice changes nothing, so none is missed or counted double.
     """
     root = table_root or work_path(spark, "current_values", data_dir)
     readings = inputs.readings(spark, data_dir)
-    bounds = readings.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
-    if bounds.lo is not None:
-        step = dt.timedelta(days=batch_days)
-        window_start = bounds.lo.replace(hour=0, minute=0, second=0, microsecond=0)
-        while window_start <= bounds.hi:
-            window_end = window_start + step
-            batch = readings.where((F.col("received_at") >= F.lit(window_start))
-                                   & (F.col("received_at") < F.lit(window_end)))
-            merge_current(spark, batch, root, f"received:{window_start.isoformat()}")
-            window_start = window_end
+    merged_until = newest_token(spark, root)
+    if merged_until:
+        readings = readings.where(F.col("received_at") >= F.lit(merged_until).cast("timestamp"))
+    latest = readings.agg(F.max("received_at").cast("string")).first()[0]
+    if latest is not None:
+        merge_current(spark, readings, root, latest)
     current = read_snapshot(spark, root, CURRENT_VALUES)
     if current is None:
         return spark.createDataFrame([], CURRENT_VALUES)

@@ -1,14 +1,13 @@
 """Registry maintenance: list, bulk add, bulk delete, replay of the request log.
 
 The registry delivered with the data (``sensor_registry``) is the starting
-point; every maintenance job writes its result as a new complete snapshot in
+point of a new store, a kept store continues from its newest snapshot; every maintenance job writes its result as a new complete snapshot in
 a registry store (see :mod:`fleetlens.sources.snapshots`) and records one
 status per request beside it.  Readings are never touched.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -18,7 +17,7 @@ from fleetlens.operators.naming import with_kind
 from fleetlens.operators.registry_requests import apply_requests, as_requests
 from fleetlens.plans.reference_sql import KIND_SQL
 from fleetlens.sources.snapshots import read_snapshot, write_snapshot
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.tables import read_if_present, read_table, table_path
 
 STATUSES = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -36,10 +35,8 @@ def _empty_registry(spark: SparkSession) -> DataFrame:
 
 def delivered_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry table of a data folder; empty (typed) when it is missing."""
-    try:
-        return read_table(spark, data_dir, "sensor_registry")
-    except AnalysisException:
-        return _empty_registry(spark)
+    delivered = read_if_present(spark, table_path(data_dir, "sensor_registry"), schemas.SENSOR_REGISTRY)
+    return _empty_registry(spark) if delivered is None else delivered
 
 
 def read_registry(spark: SparkSession, registry_path: str,
@@ -76,6 +73,13 @@ def _store(spark: SparkSession, data_dir: str, registry_path: str | None) -> str
     return registry_path or work_path(spark, "registry", data_dir)
 
 
+def _current(spark: SparkSession, data_dir: str, registry_path: str | None) -> DataFrame:
+    """What a job starts from: the newest snapshot of a store that the caller
+    keeps, else the delivered registry."""
+    snap = read_snapshot(spark, registry_path, schemas.SENSOR_REGISTRY) if registry_path else None
+    return delivered_registry(spark, data_dir) if snap is None else snap
+
+
 def run_requests(spark: SparkSession, registry: DataFrame, requests: DataFrame,
                  registry_path: str, token: str | None = None) -> str:
     """Apply requests to ``registry``, write the new snapshot and the statuses.
@@ -98,18 +102,18 @@ def read_statuses(spark: SparkSession, registry_path: str, folder: str) -> DataF
 
 
 def register_sensors(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
-    """Bulk-insert the add requests into the delivered registry; status per request."""
+    """Bulk-insert the add requests into the registry; status per request."""
     path = _store(spark, data_dir, registry_path)
     adds = read_table(spark, data_dir, "registry_adds")
-    folder = run_requests(spark, delivered_registry(spark, data_dir), as_requests(adds=adds), path)
+    folder = run_requests(spark, _current(spark, data_dir, registry_path), as_requests(adds=adds), path)
     return read_statuses(spark, path, folder).select("request_id", "sensor_name", "status")
 
 
 def delete_sensors(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
-    """Bulk-delete the requested names from the delivered registry; status per request."""
+    """Bulk-delete the requested names from the registry; status per request."""
     path = _store(spark, data_dir, registry_path)
     deletes = read_table(spark, data_dir, "registry_deletes")
-    folder = run_requests(spark, delivered_registry(spark, data_dir), as_requests(deletes=deletes), path)
+    folder = run_requests(spark, _current(spark, data_dir, registry_path), as_requests(deletes=deletes), path)
     return read_statuses(spark, path, folder).select("request_id", "sensor_name", "status")
 
 
@@ -119,7 +123,7 @@ def apply_registry_requests(spark: SparkSession, data_dir: str,
     path = _store(spark, data_dir, registry_path)
     requests = as_requests(read_table(spark, data_dir, "registry_adds"),
                            read_table(spark, data_dir, "registry_deletes"))
-    run_requests(spark, delivered_registry(spark, data_dir), requests, path)
+    run_requests(spark, _current(spark, data_dir, registry_path), requests, path)
     return read_registry(spark, path)
 
 

@@ -8,18 +8,16 @@ the whole write or nothing).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens import schemas
+from fleetlens.sources.tables import read_if_present
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """The outbox content; empty (with its columns) before the first append."""
-    try:
-        return spark.read.schema(schemas.OUTBOX).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.OUTBOX)
+    stored = read_if_present(spark, path, schemas.OUTBOX)
+    return spark.createDataFrame([], schemas.OUTBOX) if stored is None else stored
 
 
 def append_outbox(spark: SparkSession, messages: DataFrame, path: str) -> None:

@@ -11,13 +11,13 @@ the table as it was.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.time import event_date
+from fleetlens.sources.tables import read_if_present
 
 STORED = T.StructType([
     *schemas.READINGS.fields,
@@ -47,8 +47,7 @@ def write_readings(readings: DataFrame, path: str, source: str) -> None:
 
 def read_readings(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """The stored readings (with ``source`` and ``event_date``); empty if none."""
-    try:
-        df = spark.read.schema(STORED).parquet(path)
-    except AnalysisException:
+    df = read_if_present(spark, path, STORED)
+    if df is None:
         return spark.createDataFrame([], STORED)
     return df.where(F.col("source") == source) if source else df

@@ -226,8 +226,7 @@ def stream_panel(spark: SparkSession, source_path: str, sensors: DataFrame, tabl
         GroupStateTimeout.NoTimeout)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch.sparkSession, batch, table_root, ["sensor_name", "variable"],
-                        f"batch:{batch_id}")
+        upsert_snapshot(batch.sparkSession, batch, table_root, ["sensor_name", "variable"])
 
     writer = panel.writeStream.outputMode("update").foreachBatch(upsert) \
         .option("checkpointLocation", checkpoint_path)
@@ -247,7 +246,7 @@ def stream_chart_series(spark: SparkSession, source_path: str, sensors: DataFram
         CHART, STATE, "update", GroupStateTimeout.NoTimeout)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch.sparkSession, batch, table_root, ["sensor_name"], f"batch:{batch_id}")
+        upsert_snapshot(batch.sparkSession, batch, table_root, ["sensor_name"])
 
     writer = chart.writeStream.outputMode("update").foreachBatch(replace) \
         .option("checkpointLocation", checkpoint_path)

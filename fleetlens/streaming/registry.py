@@ -3,8 +3,8 @@
 Add and delete requests land as files in two folders, in request order.
 Each micro-batch applies its requests in ``request_id`` order to the newest
 registry snapshot, writes the next snapshot and records one status per
-request.  The snapshot commit carries the batch id, so a replayed batch is
-recognised and changes nothing.
+request.  The snapshot commit carries the stream's checkpoint and batch id, so
+a replayed batch is recognised and changes nothing.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def stream_registry_requests(spark: SparkSession, adds_path: str, deletes_path:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        token = f"batch:{batch_id}"
+        token = f"{checkpoint_path}:{batch_id}"
         _, folder, done = log_state(session, registry_path, token)
         if done:
             return

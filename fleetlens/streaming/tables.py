@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from fleetlens.operators.ranking import ORDER
 from fleetlens.operators.reshape import channel_rows
 from fleetlens.schemas import CHANNELS
 from fleetlens.sources.snapshots import log_state, read_snapshot, write_snapshot
+from fleetlens.sources.tables import read_if_present
 from fleetlens.streaming.sources import REFRESH, message_stream, start
 
 CURRENT_FIELDS = ("sid", "seq", "ts_ms", "ts", "power", *CHANNELS)
@@ -51,20 +51,17 @@ DAILY_STATS = T.StructType([
 ])
 
 
-def upsert_snapshot(spark: SparkSession, updates: DataFrame, root: str, keys: Sequence[str],
-                    token: str | None = None) -> None:
+def upsert_snapshot(spark: SparkSession, updates: DataFrame, root: str, keys: Sequence[str]) -> None:
     """Replace the rows of ``keys`` present in ``updates`` and write a new version.
 
     For tables bounded by the fleet size (one row per device or per sensor
-    and channel).  A write already committed under ``token`` is skipped.
+    and channel).  Repeating a write changes nothing.
     """
-    _, folder, done = log_state(spark, root, token)
-    if done:
-        return
+    _, folder, _ = log_state(spark, root)
     merged = updates if folder is None else (
         spark.read.schema(updates.schema).parquet(f"{root}/{folder}")
         .join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
-    write_snapshot(spark, merged, root, token)
+    write_snapshot(spark, merged, root)
 
 
 def read_table_or_empty(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -83,11 +80,9 @@ def upsert_by_date(spark: SparkSession, updates: DataFrame, path: str, keys: Seq
     dates = [r[0] for r in updates.select(date_col).distinct().collect()]
     if not dates:
         return
-    try:
-        old = spark.read.schema(updates.schema).parquet(path).where(F.col(date_col).isin(dates))
-        merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    except AnalysisException:
-        merged = updates
+    old = read_if_present(spark, path, updates.schema)
+    merged = updates if old is None else (
+        old.where(F.col(date_col).isin(dates)).join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
     checkpoint_root(spark)
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -107,10 +102,8 @@ def latest_per_device(readings: DataFrame) -> DataFrame:
 def merge_current(spark: SparkSession, batch: DataFrame, root: str, token: str | None = None) -> None:
     """Merge readings into the current-values table: a device's row is replaced
     only by a later reading by ORDER, so an older late reading never wins and
-    merging the same readings twice changes nothing."""
-    _, folder, done = log_state(spark, root, token)
-    if done:
-        return
+    merging the same readings twice changes nothing.  ``token`` is kept in the log."""
+    _, folder, _ = log_state(spark, root)
     fresh = latest_per_device(batch)
     merged = fresh if folder is None else latest_per_device(
         spark.read.schema(CURRENT_VALUES).parquet(f"{root}/{folder}").unionByName(fresh))
@@ -124,7 +117,7 @@ def stream_current_values(spark: SparkSession, source_path: str, table_root: str
     readings = readings_from_messages(message_stream(spark, source_path, max_files))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_current(batch.sparkSession, batch, table_root, f"batch:{batch_id}")
+        merge_current(batch.sparkSession, batch, table_root)
 
     writer = (readings.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path))
@@ -178,9 +171,8 @@ def stream_daily_stats(spark: SparkSession, source_path: str, sensors: DataFrame
 
 
 def read_daily_stats(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        df = spark.read.schema(DAILY_STATS).parquet(table_path)
-    except AnalysisException:
+    df = read_if_present(spark, table_path, DAILY_STATS)
+    if df is None:
         df = spark.createDataFrame([], DAILY_STATS)
     return df.select("sensor_name", "event_date", "variable", "rows", "n_values",
                      "min_value", "max_value", "mean_value")
@@ -201,7 +193,7 @@ def stream_unregistered_devices(spark: SparkSession, source_path: str, sensors:
                                        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch.sparkSession, batch, table_root, ["sid"], f"batch:{batch_id}")
+        upsert_snapshot(batch.sparkSession, batch, table_root, ["sid"])
 
     writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint_path))
