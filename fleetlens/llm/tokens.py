@@ -13,13 +13,17 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 MEMO_PARTS = 120_000
 ENCODED_AT_ONCE = 2_000
 
 _INNER_SPACE = re.compile(r"\s \s|\s \Z")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS_AFTER_WORD = re.compile("[-!#$%&*+,./:;=?~](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)[-!#$%&*+,./:;=?~]*(?![^ ])")  # no mark that ends a special string
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -64,33 +68,42 @@ def _encodings(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encoding]:
 class WordIds:
     """Ids of texts under a tokenizer that drops white space between words.
 
-    Texts are cut at spaces and line feeds; each word's ids are those it has
-    anywhere, so joined they are the ids of the whole text.  Words of plain
-    letters, with or without one mark after them, need none of the tokenizer's
-    steps before the merges but lower-casing.
+    Texts are cut at spaces and line feeds and before the marks that end a word;
+    each part's ids are those it has anywhere, so joined they are the ids of the
+    whole text.  Words of Latin letters need none of the tokenizer's steps before
+    the merges but lower-casing.  They are encoded many at a time; the tokens
+    that close a word tell where the next one begins.
     """
 
     def __init__(self, content: str):
         self.tokenizer = _load(content)
         self.merges = Tokenizer(self.tokenizer.model)
-        self.marks = dict(zip(".,;:!?", map(self._ids, _encodings(self.tokenizer, list(".,;:!?"))))) | {"": b""}
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.merges.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.memo = Memo(self._encode_words)
 
-    @staticmethod
-    def _ids(encoding: Encoding) -> bytes:
-        return array("I", encoding.ids).tobytes()
+    def _whole(self, words: list[str]) -> Iterator[bytes]:
+        return (array("I", e.ids).tobytes() for e in _encodings(self.tokenizer, words))
+
+    def _letters(self, words: list[str]) -> Iterator[bytes]:
+        joined = [" ".join(words[at:at + ENCODED_AT_ONCE]).lower() for at in range(0, len(words), ENCODED_AT_ONCE)]
+        for encoding in _encodings(self.merges, joined):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
+            ids = ids.tobytes()
+            yield from (ids[a:b] for a, b in zip([0, *ends], ends))
 
     def _encode_words(self, new: list[str]) -> list[bytes]:
-        marks = [w[-1:] if w[-1:] in self.marks else "" for w in new]
-        stems = [w[:-1] if m else w for w, m in zip(new, marks)]
-        plain = [s.isascii() and s.isalpha() for s in stems]
-        merged = map(self._ids, _encodings(self.merges, [s.lower() for s, p in zip(stems, plain) if p]))
-        others = map(self._ids, _encodings(self.tokenizer, [w for w, p in zip(new, plain) if not p]))
-        return [next(merged) + self.marks[m] if p else next(others) for m, p in zip(marks, plain)]
+        plain = [w.isalpha() and (w.isascii() or _LATIN.fullmatch(w) is not None) for w in new]
+        letters = self._letters([w for w, p in zip(new, plain) if p])
+        others = self._whole([w for w, p in zip(new, plain) if not p])
+        return [next(letters if p else others) for p in plain]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
+        parts = [_MARKS_AFTER_WORD.sub(r" \g<0>", t.replace("\n", " ")).split(" ") for t in texts]
         ids = self.memo.lookup(parts)
         return [b"".join(map(ids, p)) for p in parts]
 
