@@ -8,26 +8,23 @@ land in a single task:
   partially before the shuffle;
 * tails and picks by rank use a ranking filter that Spark turns into a
   per-partition group limit before the shuffle;
-* full per-sensor numbering and neighbour lookups split each sensor's rows
-  into time buckets (an hour, or narrower for a sensor busy enough to need
-  it), work inside buckets, and stitch buckets together through a small
-  per-bucket summary.
+* full per-sensor numbering, neighbour lookups, sessions and counts split each
+  sensor's rows into time buckets of fixed width, work inside buckets, and
+  stitch buckets together through a small per-bucket summary.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = ("ts_ms", "seq")
 
-# Widest time bucket that splits a sensor's history for numbering and
-# neighbour lookups (one hour of event time), and the most rows one bucket
-# should hold; a busier sensor gets narrower buckets (see choose_bucket_ms).
-BUCKET_MS = 3_600_000
-BUCKET_ROWS = 1_000_000
+# Width of the time buckets: at one reading every 5 seconds a bucket holds 120,
+# so summaries are about a hundredth of the rows and no sensor stays in one task.
+BUCKET_MS = 600_000
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -69,123 +66,88 @@ def nth_by_seq(df: DataFrame, n: int, key: str | Sequence[str], value: str,
     return ranked.where(F.col("_pos") == n).select(*_keys(key), F.col(value).alias(alias))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join on ``on`` where null keys match null keys."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in on else F.col(c) for c in right.columns])
-    cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in on]
-    return left.join(renamed, cond).drop(*[f"_r_{c}" for c in on])
+def _bucketed(df: DataFrame, key: str | Sequence[str], bucket_ms: int) -> tuple[DataFrame, Window]:
+    """Rows with their key and time bucket, and the window over both in ORDER.
 
-
-def _bucket(ts_ms: Column, bucket_ms: int) -> Column:
-    return F.floor(ts_ms / F.lit(float(bucket_ms))).cast("long")
-
-
-def choose_bucket_ms(df: DataFrame, key: str | Sequence[str], widest_ms: int = BUCKET_MS,
-                     max_rows: int = BUCKET_ROWS, refinements: int = 6) -> int:
-    """A bucket width that keeps every (key, bucket) group under ``max_rows``.
-
-    A partial aggregate counts rows per key and bucket; only the largest count
-    comes back to the driver.  While it exceeds ``max_rows`` the width shrinks
-    (at least halving) and is checked again, down to one millisecond.  A
-    fleet without busy sensors costs one aggregate.
+    The key is kept as a struct, in which null equals null, so that the window
+    and the join with a per-bucket summary share one shuffle of the rows.
+    Summaries are aggregated from the rows before that shuffle.
     """
-    keys = _keys(key)
-    width = widest_ms
-    for _ in range(refinements):
-        counts = df.groupBy(*keys, _bucket(F.col("ts_ms"), width).alias("_b")).count()
-        peak = counts.agg(F.max("count").alias("peak")).first()["peak"]
-        if not peak or peak <= max_rows or width == 1:
-            break
-        width = max(1, min(width // 2, width // -(-peak // max_rows)))
-    return width
-
+    staged = df.withColumn("_key", F.struct(*_keys(key))).withColumn(
+        "_bucket", F.floor(F.col("ts_ms") / F.lit(float(bucket_ms))).cast("long"))
+    return staged, Window.partitionBy("_key", "_bucket").orderBy(*ORDER)
 
-def _resolve(df: DataFrame, keys: list[str], bucket_ms) -> int:
-    return choose_bucket_ms(df, keys) if bucket_ms == "auto" else int(bucket_ms)
 
+def _key_counts(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per bucket: the key's rows in earlier buckets, all its rows, and its values in each column."""
+    per_bucket = staged.groupBy("_key", "_bucket").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n_{c}") for c in columns])
+    key = Window.partitionBy("_key")
+    earlier = key.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select(
+        "_key", "_bucket", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_offset"),
+        *[F.sum(c).over(key).alias(c) for c in ("rows", *[f"n_{c}" for c in columns])])
 
-def _bucketed(df: DataFrame, keys: list[str], bucket_ms) -> tuple[DataFrame, Window]:
-    """Rows with their time bucket, and the window over (key, bucket) in ORDER.
 
-    Every step below runs on this window, so the rows are shuffled once, by
-    (key, bucket); per-bucket summaries are aggregated from the windowed rows
-    (already partitioned that way) and are far smaller than the rows.
-    """
-    width = _resolve(df, keys, bucket_ms)
-    staged = df.withColumn("_bucket", _bucket(F.col("ts_ms"), width))
-    return staged, Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
-
-
-def _earlier_buckets(keys: list[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+def with_key_counts(df: DataFrame, key: str | Sequence[str], columns: Sequence[str],
+                    bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Add each key's number of ``rows`` and of non-null values (``n_<column>``)."""
+    staged, _ = _bucketed(df, key, bucket_ms)
+    return staged.join(_key_counts(staged, columns), ["_key", "_bucket"]).drop("_key", "_bucket", "_offset")
 
 
 def ordered_index(df: DataFrame, key: str | Sequence[str], index_col: str = "row_index",
-                  bucket_ms: int | str = "auto") -> DataFrame:
+                  bucket_ms: int = BUCKET_MS, counted: Sequence[str] | None = None) -> DataFrame:
     """Number each key's rows from 0 in ORDER.
 
-    Rows are numbered inside (key, time bucket) groups; each bucket's offset is
-    the running count of the key's earlier buckets, from a per-bucket count
-    table that is far smaller than the rows.
+    With ``counted``, the counts of :func:`with_key_counts` for these columns
+    come along in the same join.
     """
-    keys = _keys(key)
-    staged, local = _bucketed(df, keys, bucket_ms)
-    numbered = staged.withColumn("_local", F.row_number().over(local) - 1)
-    counts = numbered.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(*keys, "_bucket",
-                            F.coalesce(F.sum("_n").over(_earlier_buckets(keys)), F.lit(0)).alias("_offset"))
-    return (_join_null_safe(numbered, offsets, [*keys, "_bucket"])
-            .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_bucket", "_local", "_offset"))
-
-
-def _with_prev(staged: DataFrame, local: Window, keys: list[str], prev_col: str) -> DataFrame:
-    lagged = staged.withColumn("_lag", F.lag("ts_ms").over(local))
-    summary = lagged.groupBy(*keys, "_bucket").agg(F.max("ts_ms").alias("_last"))
-    carried = summary.select(
-        *keys, "_bucket",
-        F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry"))
-    return (_join_null_safe(lagged, carried, [*keys, "_bucket"])
-            .withColumn(prev_col, F.coalesce(F.col("_lag"), F.col("_carry")))
-            .drop("_lag", "_carry"))
+    staged, local = _bucketed(df, key, bucket_ms)
+    numbered = (staged.withColumn("_local", F.row_number().over(local) - 1)
+                .join(_key_counts(staged, counted or ()), ["_key", "_bucket"])
+                .withColumn(index_col, (F.col("_offset") + F.col("_local")).cast("int"))
+                .drop("_key", "_bucket", "_local", "_offset"))
+    return numbered.drop("rows") if counted is None else numbered
 
 
 def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "prev_ms",
-                     bucket_ms: int | str = "auto") -> DataFrame:
+                     bucket_ms: int = BUCKET_MS) -> DataFrame:
     """Add the ``ts_ms`` of each row's predecessor in ORDER within its key.
 
     Null for a key's first row.  Inside a bucket the predecessor comes from a
     lag; a bucket's first row takes the last ``ts_ms`` of the key's previous
     non-empty bucket.
     """
-    keys = _keys(key)
-    staged, local = _bucketed(df, keys, bucket_ms)
-    return _with_prev(staged, local, keys, prev_col).drop("_bucket")
-
-
-def with_session_start(df: DataFrame, key: str | Sequence[str], gap_ms: int,
-                       start_col: str = "session_start_ms",
-                       bucket_ms: int | str = "auto") -> DataFrame:
-    """Add the ``ts_ms`` of the first row of each row's reporting session.
-
-    A session is a maximal run of a key's rows in ORDER whose neighbours lie
-    at most ``gap_ms`` apart.  Session starts only grow along ORDER, so a row's
-    session start is the running maximum of the starts before it: within a
-    bucket by a running window, across buckets through a per-bucket summary.
+    staged, local = _bucketed(df, key, bucket_ms)
+    last = staged.groupBy("_key", "_bucket").agg(F.max("ts_ms").alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("_key").orderBy("_bucket"))
+    return (staged.withColumn("_lag", F.lag("ts_ms").over(local))
+            .join(last.select("_key", "_bucket", before.alias("_before")), ["_key", "_bucket"])
+            .withColumn(prev_col, F.coalesce("_lag", "_before"))
+            .drop("_key", "_bucket", "_lag", "_before"))
+
+
+def _merge_runs(runs: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
+    """Merge runs (start_ms, end_ms, readings) that follow within ``gap_ms`` of the one before."""
+    order = Window.partitionBy(*keys).orderBy("start_ms", "end_ms")
+    apart = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(order) > gap_ms, F.lit(True))
+    marked = runs.withColumn("_first", F.when(apart, F.col("start_ms")))
+    # Starts only grow, and the window's default frame holds all rows tied in time.
+    return (marked.withColumn("_start", F.max("_first").over(order)).groupBy(*keys, "_start")
+            .agg(F.max("end_ms").alias("end_ms"), F.sum("readings").alias("readings"))
+            .withColumnRenamed("_start", "start_ms"))
+
+
+def sessions(df: DataFrame, key: str | Sequence[str], gap_ms: int, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """One row per reporting session of a key: start_ms, end_ms and readings.
+
+    A session is a maximal run of a key's rows in ORDER whose neighbours lie at
+    most ``gap_ms`` apart.  Runs are built inside each time bucket; only these,
+    not the rows, are then merged across buckets.
     """
-    keys = _keys(key)
-    staged, local = _bucketed(df, keys, bucket_ms)
-    with_prev = _with_prev(staged, local, keys, "_prev")
-    boundary = F.col("_prev").isNull() | ((F.col("ts_ms") - F.col("_prev")) > F.lit(gap_ms))
-    marked = with_prev.withColumn("_start", F.when(boundary, F.col("ts_ms")))
-    # A range frame on ts_ms lets rows tied in time see each other's start,
-    # whatever order two separate sorts put them in.
-    running = (Window.partitionBy(*keys, "_bucket").orderBy("ts_ms")
-               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    local_run = marked.withColumn("_run", F.max("_start").over(running))
-    summary = local_run.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bstart"))
-    carried = summary.select(*keys, "_bucket",
-                             F.max("_bstart").over(_earlier_buckets(keys)).alias("_carry"))
-    return (_join_null_safe(local_run, carried, [*keys, "_bucket"])
-            .withColumn(start_col, F.coalesce(F.col("_run"), F.col("_carry")))
-            .drop("_bucket", "_prev", "_start", "_run", "_carry"))
+    staged, _ = _bucketed(df, key, bucket_ms)
+    rows = staged.select("_key", "_bucket", F.col("ts_ms").alias("start_ms"), F.col("ts_ms").alias("end_ms"),
+                         F.lit(1).cast("long").alias("readings"))
+    runs = _merge_runs(rows, ["_key", "_bucket"], gap_ms).drop("_bucket")
+    return _merge_runs(runs, ["_key"], gap_ms).select("_key.*", "start_ms", "end_ms", "readings")

@@ -25,7 +25,7 @@ from fleetlens.plans import inputs
 from fleetlens.plans.reference_sql import (FLAT_MESSAGES_SQL, READINGS_SQL, epoch_sql,
                                            event_time_sql, number_sql)
 from fleetlens.schemas import CHANNELS
-from fleetlens.sources.readings_store import read_readings, write_readings
+from fleetlens.sources.readings_store import date_range, read_readings, stored_writes, write_readings
 from fleetlens.sources.snapshots import read_snapshot, write_snapshot
 from fleetlens.sources.tables import read_lines, read_messages
 
@@ -96,32 +96,23 @@ def merge_message_sources(spark: SparkSession, data_dir: str,
 
 def rebuild_readings_range(spark: SparkSession, data_dir: str, start=None, end=None,
                            table_path: str | None = None) -> DataFrame:
-    """Re-ingest the messages of event dates ``start``..``end`` and replace only
-    those date partitions; other dates keep their files untouched.
+    """Re-ingest the messages of event dates ``start``..``end`` and replace those
+    dates together, also where no message is left; other dates keep their files.
 
-    A table that does not exist yet is first built in full.  Returns the
-    stored readings of the range with their event date.
+    A table that does not exist yet is built in full.  Returns the stored
+    readings of the range with their event date.
     """
     path = _store(spark, data_dir, table_path)
-    stored = read_readings(spark, path, "messages")
-    if not stored.take(1):
+    first, last = _date(start), _date(end)
+    if stored_writes(spark, path, "messages"):
+        write_readings(readings_from_messages(read_messages(spark, data_dir)), path, "messages", first, last)
+    else:
         ingest_messages(spark, data_dir, path)
-    fresh = readings_from_messages(read_messages(spark, data_dir))
-    day = event_date(F.col("ts"))
-    if start is not None:
-        fresh = fresh.where(day >= F.lit(_date(start)))
-    if end is not None:
-        fresh = fresh.where(day <= F.lit(_date(end)))
-    write_readings(fresh, path, "messages")
-    out = read_readings(spark, path, "messages")
-    if start is not None:
-        out = out.where(F.col("event_date") >= F.lit(_date(start)))
-    if end is not None:
-        out = out.where(F.col("event_date") <= F.lit(_date(end)))
+    out = read_readings(spark, path, "messages").where(date_range(F.col("event_date"), first, last))
     return out.select("event_date", *READING_FIELDS)
 
 
-def _date(value) -> dt.date:
+def _date(value) -> dt.date | None:
     return dt.date.fromisoformat(value) if isinstance(value, str) else value
 
 

@@ -18,8 +18,8 @@ from fleetlens.functions.kinds import ACCEL_CHANNELS, CLIMATE_CHANNELS, channel_
 from fleetlens.functions.stats import exact_mean, micro_sum
 from fleetlens.functions.time import clock_text, event_date, hour_start
 from fleetlens.operators.naming import select_sensors
-from fleetlens.operators.ranges import completeness, filter_dates
-from fleetlens.operators.ranking import ordered_index
+from fleetlens.operators.ranges import filter_dates
+from fleetlens.operators.ranking import ordered_index, with_key_counts
 from fleetlens.operators.reshape import channel_rows
 from fleetlens.operators.thresholds import threshold_long
 from fleetlens.plans import inputs
@@ -41,19 +41,13 @@ def in_range_named(spark: SparkSession, data_dir: str, start=None, end=None,
 def report_rows(in_range: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
     """Long report rows: each complete channel's readings, plus threshold lines.
 
-    Completeness is one row per sensor, joined to the wide rows before they
-    are melted, so the join carries one row per reading rather than one per
-    reading and channel.
+    The sensors' counts are joined to the wide rows before they are melted, so
+    the join carries one row per reading rather than one per reading and channel.
     """
     known = in_range.where(F.col("kind").isNotNull())
-    flags = known.groupBy("sensor_name").agg(
-        F.count(F.lit(1)).alias("rows"), *[F.count(F.col(c)).alias(f"n_{c}") for c in CHANNELS])
-    complete = flags.select("sensor_name", *[(F.col(f"n_{c}") == F.col("rows")).alias(f"complete_{c}")
-                                             for c in CHANNELS])
-    kept = known.join(complete, "sensor_name").select(
-        "sensor_name", "kind", "seq", "ts",
-        *[F.when(F.col(f"complete_{c}"), F.col(c)).alias(c) for c in CHANNELS],
-        *[f"complete_{c}" for c in CHANNELS])
+    kept = with_key_counts(known, "sensor_name", CHANNELS).select(
+        "sensor_name", "kind", "seq", "ts", *CHANNELS,
+        *[(F.col(f"n_{c}") == F.col("rows")).alias(f"complete_{c}") for c in CHANNELS])
     entries = F.array(*[F.struct(F.lit(c).alias("variable"), F.col(c).alias("value"),
                                  F.col(f"complete_{c}").alias("complete")) for c in CHANNELS])
     long = (kept.select("sensor_name", "kind", "seq", "ts", F.inline(entries))
@@ -88,14 +82,12 @@ def export_rows(in_range: DataFrame) -> DataFrame:
     A channel is kept when it belongs to the sensor's kind (every channel for
     an unknown kind) and no in-range row of the sensor lacks it.
     """
-    flags = completeness(in_range).select("sensor_name", *[f"complete_{c}" for c in CHANNELS])
-    indexed = ordered_index(in_range, "sensor_name")
-    joined = indexed.join(flags, "sensor_name")
+    indexed = ordered_index(in_range, "sensor_name", counted=CHANNELS)
     kept = []
     for c in CHANNELS:
         belongs = F.col("kind").isNull() | channel_belongs(F.col("kind"), F.lit(c))
-        kept.append(F.when(belongs & F.col(f"complete_{c}"), F.col(c)).alias(c))
-    return joined.select(
+        kept.append(F.when(belongs & (F.col(f"n_{c}") == F.col("rows")), F.col(c)).alias(c))
+    return indexed.select(
         "sensor_name", "row_index",
         F.year("ts").alias("year"), F.month("ts").alias("month"), F.dayofmonth("ts").alias("day"),
         clock_text(F.col("ts")).alias("time"), *kept)

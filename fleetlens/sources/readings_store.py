@@ -1,17 +1,24 @@
 """The stored readings table.
 
 Readings are kept as Parquet partitioned by ``source`` (``messages`` for the
-device store, ``lines`` for gateway text lines) and ``event_date``.  Every
-write replaces whole partitions (dynamic partition overwrite), so re-running
-an ingest replaces its output instead of doubling it, and a date-range
-rebuild touches only the dates it covers.  Spark stages the new files and
-swaps partitions only when the job commits, so a job that stops midway leaves
-the table as it was.
+device store, ``lines`` for gateway text lines) and ``event_date``.  A write
+goes to a folder of its own and counts from the moment it is logged:
+
+    <path>/write-<id>/source=.../event_date=.../...
+    <path>/_writes/...    one row per write: its source and the dates it replaces
+
+It replaces all dates of its range at once, also those for which it holds no
+rows.  Readers take each date from the newest write that covers it, so other
+dates keep their files and a write that stops midway changes nothing.  The
+table assumes a single writer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,29 +32,60 @@ STORED = T.StructType([
     T.StructField("event_date", T.DateType()),
 ])
 
+WRITES = "number long, folder string, source string, first_date date, last_date date"
+
+
+def stored_writes(spark: SparkSession, path: str, source: str | None = None) -> list[Row]:
+    """The logged writes (of ``source``), newest first."""
+    log = read_if_present(spark, f"{path}/_writes", WRITES)
+    if log is None:
+        return []
+    return (log.where(F.col("source") == source) if source else log).orderBy(F.desc("number")).collect()
+
+
+def date_range(day: Column, first: dt.date | None, last: dt.date | None) -> Column:
+    """Whether ``day`` lies in first..last; a bound of None leaves its side open."""
+    inside = F.lit(True)
+    if first is not None:
+        inside = inside & (day >= F.lit(first))
+    if last is not None:
+        inside = inside & (day <= F.lit(last))
+    return inside
+
 
-def write_readings(readings: DataFrame, path: str, source: str) -> None:
-    """Replace the event-date partitions of ``source`` that ``readings`` covers.
+def write_readings(readings: DataFrame, path: str, source: str,
+                   first: dt.date | None = None, last: dt.date | None = None) -> None:
+    """Replace the event dates first..last of ``source`` (default: all) by ``readings``.
 
     Rows are rebalanced by event date (adaptive execution splits a heavy date
     over several tasks and merges light ones) and sorted by device and time
     inside each file, which keeps files few and makes device filters skip
     row groups.
     """
+    spark = readings.sparkSession
+    folder = f"write-{uuid.uuid4().hex}"
     staged = (readings.select(*schemas.READINGS.fieldNames())
               .withColumn("source", F.lit(source))
-              .withColumn("event_date", event_date(F.col("ts"))))
+              .withColumn("event_date", event_date(F.col("ts")))
+              .where(date_range(F.col("event_date"), first, last)))
     (staged.hint("rebalance", "event_date")
      .sortWithinPartitions("event_date", "sid", "ts_ms")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source", "event_date")
-     .parquet(path))
+     .write.partitionBy("source", "event_date").parquet(f"{path}/{folder}"))
+    number = max((w["number"] for w in stored_writes(spark, path)), default=0) + 1
+    entry = spark.createDataFrame([(number, folder, source, first, last)], WRITES)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/_writes")
 
 
 def read_readings(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """The stored readings (with ``source`` and ``event_date``); empty if none."""
-    df = read_if_present(spark, path, STORED)
-    if df is None:
-        return spark.createDataFrame([], STORED)
-    return df.where(F.col("source") == source) if source else df
+    found, newer = None, {}
+    for write in stored_writes(spark, path, source):
+        later = newer.setdefault(write["source"], [])
+        if (None, None) in later:  # all dates have been replaced since
+            continue
+        rows = spark.read.schema(STORED).parquet(f"{path}/{write['folder']}")
+        for first, last in later:
+            rows = rows.where(~date_range(F.col("event_date"), first, last))
+        later.append((write["first_date"], write["last_date"]))
+        found = rows if found is None else found.unionByName(rows)
+    return spark.createDataFrame([], STORED) if found is None else found

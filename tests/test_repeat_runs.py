@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from types import SimpleNamespace
 
 import pytest
 
 from fleetlens.config import OUTPUTS_DIR, work_path
-from fleetlens.plans import current, fleet, panel, registry, reports
+from fleetlens.plans import current, fleet, intake, panel, registry, reports
 from fleetlens.sources.outbox import read_outbox
+from fleetlens.sources.readings_store import read_readings
 from tests.builders import T0, golden_tables, message, write_tables
 
 
@@ -34,6 +36,19 @@ def test_new_arrivals_of_a_merged_week_count(spark, scratch_dir):
     assert found.count() == 3
 
 
+def test_dates_without_messages_are_emptied(spark, scratch_dir):
+    tables, store = golden_tables(), f"{scratch_dir}/readings"
+    tables["sensor_messages"].append(message(300, T0 + 5 * 86_400_000, "A1", 1, X=7))
+    intake.ingest_messages(spark, write_tables(spark, f"{scratch_dir}/a", **tables), store, f"{scratch_dir}/q")
+    tables["sensor_messages"].pop()
+    folder, day = write_tables(spark, f"{scratch_dir}/b", **tables), dt.datetime.fromtimestamp(T0 / 1000 + 5 * 86_400, dt.timezone.utc).date()
+    before = read_readings(spark, store, "messages").count()
+    assert intake.rebuild_readings_range(spark, folder, day, day, store).count() == 0
+    assert read_readings(spark, store, "messages").count() == before - 1
+    tables["sensor_messages"] = tables["sensor_messages"][:1]
+    assert intake.ingest_messages(spark, write_tables(spark, f"{scratch_dir}/c", **tables), store, f"{scratch_dir}/q").count() == 1
+
+
 def test_registry_jobs_continue_a_kept_store(spark, scratch_dir):
     folder, store = write_tables(spark, f"{scratch_dir}/a", **golden_tables()), f"{scratch_dir}/registry"
     registry.register_sensors(spark, folder, store)

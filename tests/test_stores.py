@@ -54,7 +54,9 @@ def test_rebuild_touches_only_its_dates(spark, small_dir, tmp_path):
     outside_before = {k: v for k, v in before.items()
                       if not any(f"event_date=2025-04-{d}" in k for d in ("10", "11", "12"))}
     outside_after = {k: v for k, v in after.items() if k not in inside}
-    assert outside_before == outside_after
+    log = {k for k in after if k.startswith("_writes")}  # grows by one entry a write
+    assert {k: v for k, v in outside_before.items() if k not in log} == {k: v for k, v in outside_after.items() if k not in log}
+    assert all(after[k] == v for k, v in before.items())
     assert {str(r.event_date) for r in out.select("event_date").distinct().collect()} <= \
         {"2025-04-10", "2025-04-11", "2025-04-12"}
     con = duck(small_dir)
