@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import plain_columns, read_texts, store
-from fleetlens.llm.tokens import WordIds, tokenizer_json
+from fleetlens.llm.tokens import tokenizer_json, word_ids
 from fleetlens.llm.words import batches_by_size
 
 TOKENIZER = "word_bpe_49k.json"
@@ -39,7 +39,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _cut(content, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(content.value)
+        words = word_ids(content.value)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for part in batches_by_size(batch, "text"):

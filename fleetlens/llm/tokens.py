@@ -12,10 +12,11 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Encoding, Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 MEMO_PARTS = 120_000
 ENCODED_AT_ONCE = 2_000
@@ -23,6 +24,9 @@ ENCODED_AT_ONCE = 2_000
 _INNER_SPACE = re.compile(r"\s \s|\s \Z")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies write bytes as Latin-1 characters, but for those that are no
+# visible ones; of these, small Latin letters hold the last bytes of three letters.
+_RENAMED = [(c.encode()[1:].decode("latin-1"), ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0][1]) for c in "ßàí"]
 _MARKS_AFTER_WORD = re.compile("[-!#$%&*+,./:;=?~](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)[-!#$%&*+,./:;=?~]*(?![^ ])")  # no mark that ends a special string
 
 
@@ -45,9 +49,8 @@ class Memo:
         if len(self.values) > MEMO_PARTS:  # common parts come back from the older half
             self.older, self.values = self.values, {}
         missing = set().union(*parts).difference(self.values)
-        again = missing.intersection(self.older)
-        self.values.update(zip(again, map(self.older.__getitem__, again)))
-        new = list(missing.difference(again))
+        self.values.update((part, self.older[part]) for part in missing if part in self.older)
+        new = [part for part in missing if part not in self.older]
         self.values.update(zip(new, self.encode(new)))
         return self.values.__getitem__
 
@@ -78,7 +81,7 @@ class WordIds:
     def __init__(self, content: str):
         self.tokenizer = _load(content)
         self.merges = Tokenizer(self.tokenizer.model)
-        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.merges.pre_tokenizer = WhitespaceSplit()
         vocabulary = self.merges.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
@@ -88,8 +91,11 @@ class WordIds:
         return (array("I", e.ids).tobytes() for e in _encodings(self.tokenizer, words))
 
     def _letters(self, words: list[str]) -> Iterator[bytes]:
-        joined = [" ".join(words[at:at + ENCODED_AT_ONCE]).lower() for at in range(0, len(words), ENCODED_AT_ONCE)]
-        for encoding in _encodings(self.merges, joined):
+        joined = " \n".join(" ".join(words[at:at + ENCODED_AT_ONCE]) for at in range(0, len(words), ENCODED_AT_ONCE))
+        joined = joined.lower().encode().decode("latin-1")
+        for byte, written in _RENAMED:
+            joined = joined.replace(byte, written)
+        for encoding in _encodings(self.merges, joined.split("\n")):
             ids = np.array(encoding.ids, np.uint32)
             ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
             ids = ids.tobytes()
@@ -108,6 +114,12 @@ class WordIds:
         return [b"".join(map(ids, p)) for p in parts]
 
 
+@lru_cache(maxsize=1)
+def word_ids(content: str) -> WordIds:
+    """The encoder of this process; tasks that follow one another share what it remembers."""
+    return WordIds(content)
+
+
 class ByteCounts:
     """Token counts under a byte-level tokenizer that joins a space to the word after it.
 
