@@ -128,6 +128,27 @@ def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "p
             .drop("_key", "_bucket", "_lag", "_before"))
 
 
+def flagged_runs(df: DataFrame, key: str | Sequence[str], flag: str, run_col: str = "run",
+                 bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Number each key's unbroken runs of rows in ORDER for which ``flag`` holds.
+
+    The number is that of earlier rows without the flag, so a run shares it with
+    the row that ends it.  Most rows that neither belong to a run nor end one are
+    dropped; those left have a number of their own.
+    """
+    staged, local = _bucketed(df, key, bucket_ms)
+    without = F.count_if(~F.col(flag))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (staged.groupBy("_key", "_bucket").agg(without.alias("_without"))
+               .select("_key", "_bucket", F.coalesce(F.sum("_without").over(earlier), F.lit(0)).alias("_offset")))
+    return (staged.withColumn("_local", without.over(local.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_after", F.coalesce(F.lag(flag).over(local), F.lit(True)))
+            .where(F.col(flag) | F.col("_after"))
+            .join(offsets, ["_key", "_bucket"])
+            .withColumn(run_col, F.col("_offset") + F.col("_local"))
+            .drop("_key", "_bucket", "_local", "_after", "_offset"))
+
+
 def _merge_runs(runs: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:
     """Merge runs (start_ms, end_ms, readings) that follow within ``gap_ms`` of the one before."""
     order = Window.partitionBy(*keys).orderBy("start_ms", "end_ms")

@@ -270,7 +270,7 @@ THRESHOLD_ALERTS_SQL = _alerts_sql(
     complete_only=True)
 THRESHOLD_ALERTS_PER_CHANNEL_SQL = _alerts_sql(_PER_CHANNEL_RULES, "threshold", complete_only=False)
 
-_BREACH_SQL = f"""{BASE_CTE},
+BREACH_SQL = f"""{BASE_CTE},
 in_range AS (SELECT * FROM named WHERE kind IS NOT NULL AND {in_range_sql()}),
 th AS (SELECT * FROM threshold_sets WHERE set_id = 1),
 long AS (
@@ -283,18 +283,18 @@ long AS (
 marked AS (SELECT *, coalesce(value IS NOT NULL AND ((kind = 'accel' AND abs(value) > threshold)
                   OR (kind = 'climate' AND value >= threshold)), false) AS breach FROM long)"""
 
-BREACH_READINGS_SQL = _BREACH_SQL + "\nSELECT sensor_name, seq, ts, variable, value, threshold FROM marked WHERE breach"
+BREACH_READINGS_SQL = BREACH_SQL + "\nSELECT sensor_name, seq, ts, variable, value, threshold FROM marked WHERE breach"
 
-BREACH_COUNTS_SQL = _BREACH_SQL + """
+BREACH_COUNTS_SQL = BREACH_SQL + """
 SELECT sensor_name, variable, count(*) AS rows, count(value) AS n_values, count_if(breach) AS breaches
 FROM marked GROUP BY sensor_name, variable"""
 
-FIRST_BREACH_SQL = _BREACH_SQL + """
+FIRST_BREACH_SQL = BREACH_SQL + """
 SELECT sensor_name, variable, arg_min(seq, (ts_ms, seq)) AS first_seq, arg_min(ts, (ts_ms, seq)) AS first_ts,
        arg_min(value, (ts_ms, seq)) AS first_value, arg_max(ts, (ts_ms, seq)) AS last_ts, count(*) AS breaches
 FROM marked WHERE breach GROUP BY sensor_name, variable"""
 
-TOP_BREACHING_SENSORS_SQL = _BREACH_SQL + """
+TOP_BREACHING_SENSORS_SQL = BREACH_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY breaches DESC, sensor_name) AS INTEGER) AS rank, sensor_name, breaches
 FROM (SELECT sensor_name, count(*) AS breaches FROM marked WHERE breach GROUP BY sensor_name)
 QUALIFY rank <= 10"""

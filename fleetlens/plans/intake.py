@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
@@ -127,14 +127,17 @@ def measure_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
                                               F.min("text").alias("example"))
 
 
+def implausible_reason() -> Column:
+    """Why a reading's event time cannot be right; null if it can."""
+    arrived = epoch_millis(F.col("received_at"))
+    return (F.when(F.col("ts_ms") < F.lit(EPOCH_2000_MS), F.lit("too_old"))
+            .when(F.col("ts_ms") > arrived + F.lit(FUTURE_MS), F.lit("future")))
+
+
 def implausible_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings timed before 2000 or more than an hour after they arrived."""
-    readings = inputs.readings(spark, data_dir)
-    arrived = epoch_millis(F.col("received_at"))
-    reason = (F.when(F.col("ts_ms") < F.lit(EPOCH_2000_MS), F.lit("too_old"))
-              .when(F.col("ts_ms") > arrived + F.lit(FUTURE_MS), F.lit("future")))
-    return (readings.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("seq", "sid", "ts_ms", "received_at", "reason"))
+    readings = inputs.readings(spark, data_dir).withColumn("reason", implausible_reason())
+    return readings.where(F.col("reason").isNotNull()).select("seq", "sid", "ts_ms", "received_at", "reason")
 
 
 def _copy_groups(messages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fleetlens.plans import alerts, fleet, intake, panel, registry, reports
+from fleetlens.plans import alerts, fleet, history, intake, panel, registry, reports
 from tests.compare import assert_same_rows, duck
 
 WHOLE = [
@@ -52,6 +52,7 @@ RANGED = [
     (alerts.breach_counts, alerts.BREACH_COUNTS_SQL),
     (alerts.first_breach, alerts.FIRST_BREACH_SQL),
     (alerts.top_breaching_sensors, alerts.TOP_BREACHING_SENSORS_SQL),
+    (history.breach_episodes, history.BREACH_EPISODES_SQL),
     (fleet.silent_sensors, fleet.SILENT_SENSORS_SQL),
 ]
 
