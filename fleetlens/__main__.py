@@ -16,9 +16,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from fleetlens.config import build_session
-from fleetlens.plans import alerts, current, fleet, intake, panel, registry, reports
+from fleetlens.plans import alerts, current, fleet, history, intake, panel, registry, reports
 
-JOB_MODULES = (panel, reports, alerts, intake, fleet, registry, current)
+JOB_MODULES = (panel, reports, alerts, intake, fleet, history, registry, current)
 
 
 def jobs() -> dict:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.config import checkpoint_root
 from fleetlens.functions.stats import exact_mean, micro_sum
 from fleetlens.functions.time import event_date
 from fleetlens.operators.ingest import readings_from_messages
@@ -55,13 +54,18 @@ def upsert_snapshot(spark: SparkSession, updates: DataFrame, root: str, keys: Se
     """Replace the rows of ``keys`` present in ``updates`` and write a new version.
 
     For tables bounded by the fleet size (one row per device or per sensor
-    and channel).  Repeating a write changes nothing.
+    and channel).  Repeating a write changes nothing.  The updates are kept
+    while they are merged, so that a stream computes its batch once.
     """
     _, folder, _ = log_state(spark, root)
-    merged = updates if folder is None else (
-        spark.read.schema(updates.schema).parquet(f"{root}/{folder}")
-        .join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
-    write_snapshot(spark, merged, root)
+    updates = updates.persist()
+    try:
+        merged = updates if folder is None else (
+            spark.read.schema(updates.schema).parquet(f"{root}/{folder}")
+            .join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
+        write_snapshot(spark, merged, root)
+    finally:
+        updates.unpersist()
 
 
 def read_table_or_empty(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -69,26 +73,6 @@ def read_table_or_empty(spark: SparkSession, root: str, schema: T.StructType) ->
     return snap if snap is not None else spark.createDataFrame([], schema)
 
 
-def upsert_by_date(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
-                   date_col: str = "event_date") -> None:
-    """Upsert into a table partitioned by ``date_col``, rewriting only the
-    dates the updates touch (usually today's, plus a few for late rows).
-
-    The merged rows are checkpointed before the write, because a partition
-    being read cannot be overwritten in the same job.
-    """
-    dates = [r[0] for r in updates.select(date_col).distinct().collect()]
-    if not dates:
-        return
-    old = read_if_present(spark, path, updates.schema)
-    merged = updates if old is None else (
-        old.where(F.col(date_col).isin(dates)).join(updates.select(*keys), list(keys), "left_anti").unionByName(updates))
-    checkpoint_root(spark)
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
-
-
 # ---------------------------------------------------------------------------
 # Current value per device
 
@@ -155,27 +139,33 @@ def stream_daily_stats(spark: SparkSession, source_path: str, sensors: DataFrame
     """Maintain daily per-channel statistics; late rows update their own day.
 
     No watermark: the state keeps every (sensor, day) so that a row days late
-    still counts.  Each micro-batch rewrites only the date partitions it
-    touched.
+    still counts.  Each micro-batch appends the rows it changed and nothing is
+    overwritten, so a stop midway loses nothing; :func:`read_daily_stats` takes
+    the newest row of each sensor, day and channel.
     """
     named = attach_sensors(readings_from_messages(message_stream(spark, source_path, max_files)),
                            sensors)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_date(batch.sparkSession, daily_rows(batch), table_path,
-                       ["sensor_name", "event_date", "variable"])
+    def append(batch: DataFrame, batch_id: int) -> None:
+        daily_rows(batch).write.mode("append").partitionBy("event_date").parquet(table_path)
 
-    writer = (daily_state(named).writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (daily_state(named).writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", checkpoint_path))
     return start(writer, trigger, available_now)
 
 
 def read_daily_stats(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table kept by :func:`stream_daily_stats`.
+
+    A day's number of readings only grows, so its newest row is the one that
+    counts most; a batch written twice left equal rows.
+    """
     df = read_if_present(spark, table_path, DAILY_STATS)
     if df is None:
         df = spark.createDataFrame([], DAILY_STATS)
-    return df.select("sensor_name", "event_date", "variable", "rows", "n_values",
-                     "min_value", "max_value", "mean_value")
+    values = ("rows", "n_values", "min_value", "max_value", "mean_value")
+    newest = df.groupBy("sensor_name", "event_date", "variable").agg(F.max_by(F.struct(*values), "rows").alias("newest"))
+    return newest.select("sensor_name", "event_date", "variable", "newest.*")
 
 
 # ---------------------------------------------------------------------------

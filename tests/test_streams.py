@@ -84,6 +84,12 @@ def test_daily_stats_stream_equals_batch(spark, landing):
         spark, src, registry, f"{b}/table", f"{b}/cp", available_now=True, max_files=1))
     assert _rows(live_tables.read_daily_stats(spark, f"{base}/table")) == \
         _rows(reports.daily_channel_stats(spark, data))
+    # A stream that starts over on the kept table changes nothing.
+    again = live_tables.stream_daily_stats(
+        spark, f"{base}/landing", registry, f"{base}/table", f"{base}/cp-new", available_now=True, max_files=1)
+    again.awaitTermination()
+    assert _rows(live_tables.read_daily_stats(spark, f"{base}/table")) == \
+        _rows(reports.daily_channel_stats(spark, data))
 
 
 def test_current_values_ignore_older_late_rows(spark, landing):
