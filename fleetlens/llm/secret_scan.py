@@ -5,13 +5,16 @@ character Markov models are compared: one of random strings, one of ordinary
 identifiers and words.  A string whose characters follow one another as random
 ones do, by a log-likelihood ratio of at least ``RANDOM_RATIO``, is a secret too.
 
-Both models learn from labelled strings.  Everything runs as Spark expressions;
-positions count Unicode code points.
+Both models learn from labelled strings: made-up keys over every alphabet that
+keys are written in, and identifiers built from words that several documents
+share.  A long string found in a text is never an example itself, as it may be a
+key.  Everything runs as Spark expressions; positions count Unicode code points.
 """
 
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,23 @@ PATTERNS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
+_LOWER, _UPPER, _DIGITS = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
+KEY_ALPHABETS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER + _DIGITS, _UPPER + _DIGITS, ALPHABET[:62], ALPHABET[:62] + "+/", ALPHABET[:62] + "_-")
+KEYS_EACH = 500
+KEY_LENGTH = 40
+# Whole words in one case, shorter than a candidate.
+WORD = r"(?<![A-Za-z0-9+/_=-])(?:[A-Z]?[a-z]{2,18}+|[A-Z]{2,19}+)(?![A-Za-z0-9+/_=-])"
+# Ordinary even where documents share few words.
+COMMON_WORDS = """about account address after align application article before between build button cache change channel check class
+client column config connection content controller count create current customer data date default delete description directory
+document download element english error event example exception field file filter find first folder format function general group
+handler header height history home image index information input install interface international item key language length level
+library line list local location login manager message method model module name network news number object option order output
+package page parameter path picture position process product project property public query question read record report request
+response result return search section security select server service session setting simple source standard start state status
+string style summary support system table template test text time title total type update upload user value version video view
+water website width window with world write year""".split()
+MOST_WORDS = 5_000
 RANDOM_RATIO = 12.0
 SAMPLE_ROWS = 20_000
 PRIOR = 10  # examples that a character's overall frequency counts for
@@ -69,17 +89,29 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
             .withColumn("long", F.filter("long", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))))
 
 
-def _strings(text: Column, spans: str) -> Column:
-    return F.transform(spans, lambda s: F.substring(text, s["secret"] + 1, s["end"] - s["secret"]))
+def random_strings() -> list[str]:
+    """Made-up keys over each of KEY_ALPHABETS, the same in every run."""
+    rng = random.Random(1)
+    return ["".join(rng.choices(alphabet, k=KEY_LENGTH)) for alphabet in KEY_ALPHABETS for _ in range(KEYS_EACH)]
 
 
-def labelled_strings(docs: DataFrame) -> DataFrame:
-    """Strings of known formats as examples of secrets, other long strings as ordinary ones."""
-    text = F.col("text")
-    labelled = with_base_spans(docs).select(F.explode(F.concat(
-        F.transform(_strings(text, "base"), lambda s: F.struct(s.alias("value"), F.lit(True).alias("is_secret"))),
-        F.transform(_strings(text, "long"), lambda s: F.struct(s.alias("value"), F.lit(False).alias("is_secret"))))).alias("x"))
-    return labelled.select("x.*")
+def shared_words(docs: DataFrame, most: int = MOST_WORDS) -> list[str]:
+    """The words that most documents hold, two at least, in lower case."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), F.lower))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return [r.word for r in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()]
+
+
+def ordinary_strings(words: list[str]) -> list[str]:
+    """Identifiers, compounds, paths, times, numbers and rules made of ``words``."""
+    rng = random.Random(1)
+    pairs = lambda: zip(words, rng.sample(words, len(words)))
+    built = [a.title() + b.title() for _ in range(3) for a, b in pairs()] + [a + b for a, b in pairs()]
+    for sign in ALPHABET[62:]:
+        for a, b in pairs():
+            number = str(rng.randrange(10 ** 4))
+            built += [a + sign + b + number, f"{a}{sign}{b}".upper(), b.title() + sign + number + 4 * sign + a.title(), f"{number}{sign}{number}T{number}Z"]
+    return built + ["".join(3 * c for c in form) for a in words for form in (a, a.upper())]
 
 
 def train(strings: DataFrame) -> list[float]:
@@ -128,8 +160,10 @@ def redact(text: Column, spans: Column, mark: str = MARK) -> Column:
 
 
 def train_on_documents(docs: DataFrame, most: int = SAMPLE_ROWS) -> list[float]:
-    """Fit the models to the strings of about ``most`` documents."""
-    return train(labelled_strings(bounded_sample(docs.select("doc_id", "text").where("text is not null"), "doc_id", most)))
+    """Fit the models to random keys and to the words of about ``most`` documents."""
+    words = shared_words(bounded_sample(docs.select("doc_id", "text").where("text is not null"), "doc_id", most))
+    examples = [(s, True) for s in random_strings()] + [(s, False) for s in ordinary_strings(sorted({*COMMON_WORDS, *words}))]
+    return train(docs.sparkSession.createDataFrame(examples, "value string, is_secret boolean"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from fleetlens.llm.secret_scan import MARK, find_secrets, redact, train
+from fleetlens.llm.secret_scan import MARK, document_secrets, find_secrets, redact, train
 
 BASE = [(re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), lambda m: len(m[2]) >= 6),
         (re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20), (re.compile(r"[0-9a-f]+"), lambda m: len(m[0]) >= 24)]
@@ -50,6 +50,20 @@ def test_random_strings_stand_out(spark):
     assert sum(bool(found[i]) for i in range(0, 400, 2)) <= 2
 
 
+def test_bare_keys_in_documents(spark, tmp_path):
+    """Keys without a known form are found, though one source holds a thousand of them; identifiers are not."""
+    rng = random.Random(6)
+    forms = [(string.ascii_letters + string.digits, 40), (string.ascii_letters + string.digits + "+/", 44), (string.ascii_lowercase + string.digits, 32)]
+    key = lambda form: "".join(rng.choices(form[0], k=form[1]))
+    names = ["internationalization", "MAX_CONNECTION_RETRY_COUNT", "getElementsByClassName", "/articles/2024/05/how-to-configure-your-router", "-" * 30, "x" * 24]
+    texts = [f"The value is {key(forms[i % 3])} here." for i in range(1300)] + [f"The name is {name} here." for name in names] + ["The token = " + "0a" * 20] * 300
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.spans for r in document_secrets(spark, str(tmp_path)).collect()}
+    for k, form in enumerate(forms):
+        assert sum(found[i] == f"random:13:{13 + form[1]}" for i in range(k, 1300, 3)) >= 425
+    assert not any(found[1300 + i] for i in range(len(names)))
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "é token = abcdef1 and " + "0a" * 12 + "."), (2, "token=" + "0a" * 12), (3, "nothing"), (4, None)], "doc_id long, text string")
     found = find_secrets(docs, [0.0] * 68 * 68).select("doc_id", redact(F.col("text"), F.col("spans")).alias("text")).collect()
