@@ -1,7 +1,9 @@
 """Line-first cleaning of documents.
 
 Every line is judged on its own: lines of navigation, of symbols or shouting,
-lines without punctuation and lines already seen in the document are removed.
+lines without punctuation, lines already seen in the document and boilerplate
+(rights, licenses, cookies, subscriptions) are removed.  So are menus with one
+item per line, which show only as several short lines in a row.
 A document that loses more than ``MOST_LOST`` of its text that way is rejected,
 as is one with too few words or too many repeated passages.
 """
@@ -12,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,20 @@ SYMBOLS_PER_WORD = 0.3
 SHOUTED_SHARE = 0.7
 LONG_LINE_WORDS = 8
 WINDOW = 5
+MENU_LINES = 3
+MENU_ITEM_WORDS = 3
+WORDS_PER_PHRASE = 25  # a longer line needs more boilerplate phrases, so that prose may mention one
+
+# In English, German, French and Spanish.
+BOILERPLATE = "|".join([
+    r"all rights reserved|alle rechte vorbehalten|tous droits réservés|(todos los )?derechos reservados|(©|\(c\)|copyright) *(©|\(c\))? *(19|20)\d\d",
+    r"(licen[sc]ed|released|available|distributed) under (the|a|an|cc|gnu|mit|apache|bsd|creative)\b.{0,60}(licen[sc]e|\d\.\d)|lizenziert unter|unter der .{0,40}lizenz|sous licence|bajo (la |una )?licencia",
+    r"\buses? (of )?cookies|(accept|reject|allow|manage) (all )?cookies|cookies? (policy|settings|preferences|notice)|(verwende[nt]|nutz(en|t)) (wir )?cookies|cookies (akzeptieren|ablehnen|zulassen)"
+    r"|cookie-(einstellungen|richtlinie)|utilis(e|ons|ent) des cookies|(accepter|refuser|gérer) (tous )?les cookies|(usa|usamos|utiliza|utilizamos) cookies|(aceptar|rechazar) (todas )?(las )?cookies|política de cookies",
+    r"subscribe (now|today|to (our|the|this))\b|(sign up|register) (for|to) (our|the) (\w+ )?(newsletter|mailing list|updates)|newsletter (abonnieren|bestellen)|abonnieren sie|abonnez-vous|inscrivez-vous à (la|notre) newsletter"
+    r"|suscríb(ete|ase)",
+    r"terms (of (use|service)|and conditions)|privacy policy|datenschutzerklärung|nutzungsbedingungen|politique de confidentialité|conditions d['’]utilisation|política de privacidad|(términos|condiciones) de uso",
+])
 
 
 def _class(characters: bytes) -> np.ndarray:
@@ -35,6 +52,7 @@ def _class(characters: bytes) -> np.ndarray:
 
 _SYMBOL = _class(b"#*$%&|<>")
 _PUNCTUATION = _class(b".,;:!?")
+_DIGIT = _class(b"0123456789")
 _UPPER = _class(bytes(range(65, 91)))
 _LETTER = _UPPER | _class(bytes(range(97, 123)))
 
@@ -57,6 +75,20 @@ def _repeated_words(hashes: np.ndarray, text_of: np.ndarray, first: np.ndarray)
     return group_sums((np.cumsum(covered)[:-1] > 0).astype(np.int64), first)
 
 
+def _boilerplate_phrases(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per line, how often BOILERPLATE matches; only white space may lie between two lines."""
+    lines = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
+    return pc.count_substring_regex(lines, BOILERPLATE, ignore_case=True).to_numpy()
+
+
+def _in_menus(short: np.ndarray, text_of: np.ndarray) -> np.ndarray:
+    """Whether each line is one of MENU_LINES or more short lines in a row."""
+    changed = np.ones(len(short), bool)
+    changed[1:] = (short[1:] != short[:-1]) | (text_of[1:] != text_of[:-1])
+    run = np.cumsum(changed) - 1
+    return short & (np.bincount(run)[run] >= MENU_LINES)
+
+
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batches_by_size(batch, "text"):
@@ -88,9 +120,11 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
             n_words, chars = bounds[1] - bounds[0], within(visible[:-1])
             letters, upper = within(_LETTER[data]), within(_UPPER[data])
-            removed = (repeated | (within(symbol) >= SYMBOLS_PER_WORD * n_words)
+            unpunctuated = within(_PUNCTUATION[data]) == 0
+            item = unpunctuated & (n_words <= MENU_ITEM_WORDS) & (within(_DIGIT[data]) == 0)
+            removed = (repeated | (_boilerplate_phrases(data, starts) * WORDS_PER_PHRASE >= n_words) | _in_menus(item, text_of) | (within(symbol) >= SYMBOLS_PER_WORD * n_words)
                        | ((upper >= SHOUTED_SHARE * letters) & (letters > 0) & (n_words > 1))
-                       | ((n_words >= LONG_LINE_WORDS) & (within(_PUNCTUATION[data]) == 0)))
+                       | ((n_words >= LONG_LINE_WORDS) & unpunctuated))
 
             lines = np.searchsorted(text_of, np.arange(len(offsets)))
             n_chars = group_sums(visible[:-1], offsets)

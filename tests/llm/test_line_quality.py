@@ -41,3 +41,15 @@ def test_lines_decide(spark):
     assert [found[k].kept for k in (1, 2, 3, 4)] == [True, True, False, False]
     assert found[1].text == found[2].text == prose
     assert clean_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_boilerplate_and_menus_go(spark):
+    prose = "The first line says something, at some length, about nothing much.\nThe second one goes on in the same way and ends."
+    boilerplate = ["All rights reserved.", "This work is licensed under the GNU General Public License, version 3.", "Licensed under CC BY-NC 4.0.", "Released under the MIT License.",
+                   "Licensed under the Apache License, Version 2.0.", "We use cookies to improve your visit.", "Subscribe to our newsletter!", "Alle Rechte vorbehalten.", "© 2024 Example Ltd."]
+    kept = ["She baked cookies, and he ate them.", "They reserved all the rooms.", "Salt\nPepper", "The board said, after " + "a long and careful talk, " * 9 + "that the privacy policy would change."]
+    texts = [f"{prose}\n{line}" for line in boilerplate] + [f"Home\nAbout us\n\nContact\n{prose}"] + [f"{prose}\n{line}" for line in kept] + ["\n".join(["Home", "News", "Contact", *boilerplate])]
+    found = {r.doc_id: r for r in clean_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].text for i in range(10)] == [prose] * 10
+    assert [found[i].text for i in range(10, 14)] == texts[10:14]
+    assert found[14].text == "" and not found[14].base_failed and not found[14].kept
