@@ -10,7 +10,11 @@ as is one with too few words or too many repeated passages.
 
 from __future__ import annotations
 
+import re
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +55,10 @@ def _class(characters: bytes) -> np.ndarray:
 
 
 _SYMBOL = _class(b"#*$%&|<>")
-_PUNCTUATION = _class(b".,;:!?")
 _DIGIT = _class(b"0123456789")
-_UPPER = _class(bytes(range(65, 91)))
-_LETTER = _UPPER | _class(bytes(range(97, 123)))
+
+_LETTER, _UPPER, _PUNCTUATION = 1, 2, 4
+_MARKS = re.compile("FULL STOP|COMMA|COLON|QUESTION MARK|EXCLAMATION MARK|ELLIPSIS|DANDA|SHAD|KHAN|LITTLE SECTION|SIGN SECTION")
 
 COLUMNS = {"n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(), "n_repeat_words": pa.int64(),
            "n_lines": pa.int64(), "n_lines_removed": pa.int64(), "lost_share": pa.float64()}
@@ -75,6 +79,31 @@ def _repeated_words(hashes: np.ndarray, text_of: np.ndarray, first: np.ndarray)
     return group_sums((np.cumsum(covered)[:-1] > 0).astype(np.int64), first)
 
 
+@lru_cache(1)
+def _character_kinds() -> np.ndarray:
+    """For every code point, whether it is a letter, upper-case, or punctuation of sentences.
+
+    Thai and Lao end sentences without a mark, so their letters count as punctuation too.
+    """
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    for k in range(sys.maxunicode + 1):
+        category = unicodedata.category(chr(k))
+        if category[0] == "L":
+            kinds[k] = _LETTER | _UPPER * (category == "Lu") | _PUNCTUATION * (0x0E00 <= k < 0x0F00)
+        elif category == "Po" and _MARKS.search(unicodedata.name(chr(k))):
+            kinds[k] = _PUNCTUATION
+    return kinds
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """The kinds of each character at its first byte, 0 at the others."""
+    if not len(data) or data.max() < 0x80:
+        return _character_kinds()[data]
+    kinds = np.zeros(len(data), np.uint8)
+    kinds[(data & 0xC0) != 0x80] = _character_kinds()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)]
+    return kinds
+
+
 def _boilerplate_phrases(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Per line, how often BOILERPLATE matches; only white space may lie between two lines."""
     lines = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
@@ -119,8 +148,9 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeated[earliest] = False
 
             n_words, chars = bounds[1] - bounds[0], within(visible[:-1])
-            letters, upper = within(_LETTER[data]), within(_UPPER[data])
-            unpunctuated = within(_PUNCTUATION[data]) == 0
+            kinds = _kinds(data)
+            letters, upper, marks = (within((kinds & kind) > 0) for kind in (_LETTER, _UPPER, _PUNCTUATION))
+            unpunctuated = marks == 0
             item = unpunctuated & (n_words <= MENU_ITEM_WORDS) & (within(_DIGIT[data]) == 0)
             removed = (repeated | (_boilerplate_phrases(data, starts) * WORDS_PER_PHRASE >= n_words) | _in_menus(item, text_of) | (within(symbol) >= SYMBOLS_PER_WORD * n_words)
                        | ((upper >= SHOUTED_SHARE * letters) & (letters > 0) & (n_words > 1))

@@ -53,3 +53,13 @@ def test_boilerplate_and_menus_go(spark):
     assert [found[i].text for i in range(10)] == [prose] * 10
     assert [found[i].text for i in range(10, 14)] == texts[10:14]
     assert found[14].text == "" and not found[14].base_failed and not found[14].kept
+
+
+def test_lines_in_other_scripts(spark):
+    kept = ["Компания IBM сегодня представила новый компьютер для школ и университетов страны.", "Η εταιρεία IBM παρουσίασε σήμερα έναν νέο υπολογιστή για τα σχολεία.",
+            "きょう IBM は 新しい 計算機 を 学校 の ために 発表 しました。", "यह कंपनी आज नए स्कूलों के लिए एक नया कंप्यूटर लेकर आई है।",
+            "บริษัท นี้ เปิดตัว คอมพิวเตอร์ ใหม่ สำหรับ โรงเรียน และ มหาวิทยาลัย ทั่วประเทศ"]
+    removed = ["РАСПРОДАЖА ТОЛЬКО СЕГОДНЯ ВО ВСЕХ НАШИХ МАГАЗИНАХ И НА САЙТЕ КОМПАНИИ!", "यह कंपनी आज नए स्कूलों के लिए एक नया कंप्यूटर लेकर आई है"]
+    found = {r.doc_id: r for r in clean_lines(spark.createDataFrame(list(enumerate(kept + removed)), "doc_id long, text string")).collect()}
+    assert [found[i].text for i in range(7)] == kept + ["", ""]
+    assert [found[i].kept for i in range(7)] == [True] * 5 + [False] * 2
