@@ -75,14 +75,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """Rows of a Hadamard matrix: any two differ in half of their bits."""
+    """Rows of a Hadamard matrix: any two differ in half of their bits.
+
+    Row r has at column c the parity of r & c.  The rows with the fewest bits
+    set come first, each single bit among them, so that no two columns split
+    the languages alike.  Up to five languages get every possible split.
+    """
     size = 1
-    rows = np.ones((1, 1), int)
-    while size < 2 * languages:
-        rows = np.block([[rows, rows], [rows, -rows]])
+    while size < min(2 * languages, 2 ** (languages - 1)):
         size *= 2
-    rows = rows[:languages]
-    return rows[:, (rows != rows[0]).any(axis=0)]
+    rows = sorted(range(size), key=lambda r: (r.bit_count(), r))[:languages]
+    return np.array([[1 - 2 * ((r & c).bit_count() % 2) for c in range(1, size)] for r in rows], int)
 
 
 def train(samples: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most: int = SAMPLE_ROWS) -> LanguageModel:

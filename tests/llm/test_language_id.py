@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from fleetlens.llm.language_id import codewords, document_languages, identify, train
 from fleetlens.llm.tables import read_texts
 
@@ -13,6 +15,14 @@ def test_codewords_differ_in_half_of_their_bits():
         assert 2 * least >= words.shape[1] - 1
 
 
+def test_no_two_bits_split_the_languages_alike():
+    for n in (2, 3, 4, 5, 9, 40):
+        words = codewords(n)
+        splits = np.unique(words * words[0], axis=1)
+        assert splits.shape == words.shape and not (splits == 1).all(axis=0).any()
+    assert codewords(4).shape == (4, 7)
+
+
 def test_held_out_accuracy(spark, medium_dir):
     found = document_languages(spark, medium_dir)
     right, n = (found.where("held_out").join(read_texts(spark, medium_dir, "documents"), "doc_id")
