@@ -35,6 +35,7 @@ END_OF_DOCUMENT = 1
 RANK_BUCKETS = 256
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PLACES = ("length", "low", "high", "sequence", "offset")
 
 
 def _cut(content, capacity: int, end_id: int):
@@ -124,7 +125,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Repeated rows are separate pieces.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    places = pieces.sparkSession.createDataFrame(plan_places(counts, capacity), "length long, low long, high long, sequence long, offset long")
+    columns = list(zip(*plan_places(counts, capacity))) or [()] * len(PLACES)
+    places = pieces.sparkSession.createDataFrame(pa.table({name: pa.array(column, pa.int64()) for name, column in zip(PLACES, columns)}))
     return (_numbered(pieces).join(F.broadcast(places), "length").where("number >= low and number < high")
             .withColumn("sequence_id", F.col("sequence") + F.col("number") - F.col("low"))
             .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"))

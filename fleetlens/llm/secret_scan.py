@@ -159,11 +159,15 @@ def redact(text: Column, spans: Column, mark: str = MARK) -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
+def _labelled(spark: SparkSession, strings: list[str], is_secret: bool) -> DataFrame:
+    """Strings without spaces as rows with their label, made where the query runs."""
+    return spark.range(1).select(F.explode(F.split(F.lit(" ".join(strings)), " ")).alias("value"), F.lit(is_secret).alias("is_secret"))
+
+
 def train_on_documents(docs: DataFrame, most: int = SAMPLE_ROWS) -> list[float]:
     """Fit the models to random keys and to the words of about ``most`` documents."""
     words = shared_words(bounded_sample(docs.select("doc_id", "text").where("text is not null"), "doc_id", most))
-    examples = [(s, True) for s in random_strings()] + [(s, False) for s in ordinary_strings(sorted({*COMMON_WORDS, *words}))]
-    return train(docs.sparkSession.createDataFrame(examples, "value string, is_secret boolean"))
+    return train(_labelled(docs.sparkSession, random_strings(), True).union(_labelled(docs.sparkSession, ordinary_strings(sorted({*COMMON_WORDS, *words})), False)))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ shingle's on its words in order, so they are equal in every task and run.
 
 from __future__ import annotations
 
+import ctypes
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -58,6 +59,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A Python worker waits for further tasks after its own, and would keep the most
+    that any of them needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def batches_by_size(batch: pa.RecordBatch, text: str, most: int = MAX_BATCH_BYTES):
     """Slices of whole rows with about ``most`` bytes of text each, so that memory
     follows the longest text and not the number of rows in a batch."""
@@ -69,6 +81,7 @@ def batches_by_size(batch: pa.RecordBatch, text: str, most: int = MAX_BATCH_BYTE
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
+    release_memory()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -136,10 +149,10 @@ def shingle_hashes(word_hash: np.ndarray, first: np.ndarray, size: int = SHINGLE
     place = np.arange(len(word_hash)) - first[:-1][text_of]
     room = counts[text_of] - place
     used = np.minimum(counts[text_of], size)
-    for k in range(size):
+    for k in range(min(size, len(word_hash))):
         factor = np.uint64(pow(_BASE, k + 1, 1 << 64))
         shifted = np.zeros(len(word_hash), np.uint64)
-        shifted[:len(word_hash) - k] = word_hash[k:] if k else word_hash
+        shifted[:len(word_hash) - k] = word_hash[k:]
         mixed += np.where(k < used, shifted * factor, np.uint64(0))
     keep = (room >= size) | ((place == 0) & (counts[text_of] < size))
     return mix(mixed[keep] + used[keep].astype(np.uint64)), text_of[keep]

@@ -37,3 +37,23 @@ def test_stages(spark, small_dir):
 
 def test_run(spark, small_dir):
     assert pipeline.run(spark, small_dir).groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
+def stage_result(spark, name, rows, data_dir):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    return sorted((r.doc_id, r.text) for r in dict(pipeline.STAGES)[name](spark, docs, data_dir).collect())
+
+
+def test_documents_without_language_labels_stay(spark, small_dir):
+    rows = [(i, f"some plain words of text number {i}", None, "s", None) for i in range(5)]
+    assert stage_result(spark, "language ID", rows, small_dir) == [r[:2] for r in rows]
+
+
+def test_repeated_rows_and_shared_ids(spark, small_dir):
+    long = " ".join(f"w{i}" for i in range(80))
+    other = " ".join(f"v{i}" for i in range(80))
+    rows = [(7, long, "en", "s", 1)] * 3 + [(9, long + " more", "en", "s", 1), (9, other, "en", "s", 1), (8, None, "en", "s", 1), (8, None, "en", "s", 1)]
+    assert stage_result(spark, "n-gram Jaccard join", rows, small_dir) == [(7, long), (8, None), (9, other)]
+    item = read_texts(spark, small_dir, "benchmark").first()["text"]
+    rows = [(1, f"before {item} after", "en", "s", 1), (1, other, "en", "s", 1)]
+    assert stage_result(spark, "benchmark decontamination", rows, small_dir) == [(1, other)]
