@@ -14,24 +14,52 @@ from fleetlens.llm import decontamination, jaccard_join, language_id, packing, s
 from fleetlens.llm.tables import read_texts, small_side, store
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(small_side(store(dropped.select("doc_id").distinct(), "dropped")), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Documents with a digest of id and text, so that texts sharing an id are judged apart."""
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
+
+
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is a doc_id of ``dropped``, an operator's result."""
+    dropped = store(dropped.select(F.col("doc_id").alias(key)).distinct(), "dropped")
+    return docs.join(small_side(dropped), key, "left_anti").drop(key)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text has no language or is torn between several."""
-    found = language_id.identify(docs, language_id.train_on_documents(docs))
-    return _without(docs, found.where((F.col("lang_pred") == language_id.UNKNOWN) | F.col("ambiguous")))
+    """Drop documents whose text has no language or is torn between several.
+
+    Where no document names its language there is nothing to learn from, and all stay.
+    """
+    model = language_id.train_on_documents(docs)
+    if not model.languages:
+        return docs
+    docs, key = _keyed(docs)
+    found = language_id.identify(docs, model, id_col=key)
+    return _without(docs, key, found.where((F.col("lang_pred") == language_id.UNKNOWN) | F.col("ambiguous")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
-    return _without(docs, jaccard_join.near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of rows that repeat an id with the same text, one stays.
+    """
+    docs, key = _keyed(docs)
+    rows = jaccard_join.near_duplicates(docs, id_col=key).groupBy("doc_id").agg(F.min("component_id").alias("component"), F.count("*").alias("copies"))
+    ids = docs.select(F.col(key).alias("doc_id"), F.col("doc_id").alias("id")).distinct()
+    rows = store(rows.join(ids, "doc_id"), "copies")
+    first = rows.groupBy("component").agg(F.min(F.struct("id", "doc_id"))["doc_id"].alias("doc_id"))
+    repeated = store(first.join(rows.where("copies > 1"), "doc_id", "left_semi").select(F.col("doc_id").alias(key)), "repeated")
+    once = _without(docs, key, rows.join(first, "doc_id", "left_anti").select("doc_id").union(repeated))
+    return once.union(docs.join(small_side(repeated), key, "left_semi").dropDuplicates([key]).select(once.columns))
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, decontamination.find_items(docs, read_texts(spark, data_dir, "benchmark")))
+    docs, key = _keyed(docs)
+    return _without(docs, key, decontamination.find_items(docs, read_texts(spark, data_dir, "benchmark"), id_col=key))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
