@@ -84,10 +84,13 @@ def batches_by_size(batch: pa.RecordBatch, text: str, most: int = MAX_BATCH_BYTE
     release_memory()
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Split texts into words; a word never runs over the end of its text."""
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> Words:
+    """Split texts into words; a word never runs over the end of its text.
+
+    ``between`` says of each byte value whether it lies between words.
+    """
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
