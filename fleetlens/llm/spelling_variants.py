@@ -35,6 +35,7 @@ LETTERS = LATIN.lower() + "".join(map(chr, range(0xC0, 0x100)))
 GROUPS = [LETTERS[k::4] for k in range(4)]
 COUNTED = 64  # letters whose codes end in the same six bits are counted together
 PAIRS_AT_ONCE = 100_000
+BROADCAST_WORDS = 400_000  # pairs of words, some 20 MB
 
 _BLOCK = ["size", *(f"in{k}" for k in range(len(GROUPS) - 1))]
 _PARTIAL = "word string, n_near long, near_n long, near string"
@@ -126,7 +127,8 @@ def _tiles(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     inside = [F.length("word") - F.length(F.translate("word", letters, "")) for letters in GROUPS[:-1]]
     words = words.select("word", "n", F.length("word").alias("size"), *(c.alias(name) for c, name in zip(inside, _BLOCK[1:])))
     blocks = words.groupBy(_BLOCK).agg(F.ceil(F.count("*") * F.col("size") / TILE_LETTERS).alias("tiles"))
-    tiles = (words.join(blocks, _BLOCK).withColumn("tile", F.pmod(F.xxhash64("word"), F.col("tiles")))
+    blocks = store(blocks, "blocks")
+    tiles = (words.join(small_side(blocks), _BLOCK).withColumn("tile", F.pmod(F.xxhash64("word"), F.col("tiles")))
              .groupBy(*_BLOCK, "tile").agg(F.collect_list(F.struct("word", "n")).alias("list")))
     return tiles.select(*_BLOCK, "tile", F.col("list.word").alias("words"), F.col("list.n").alias("counts")), blocks
 
@@ -146,7 +148,7 @@ def near_words(words: DataFrame) -> DataFrame:
     the first in code point order counts.
     """
     tiles, blocks = _tiles(words)
-    tiles, blocks = store(tiles, "tiles"), store(blocks, "blocks")
+    tiles = store(tiles, "tiles")
     steps = F.explode(F.array(*(F.array(*map(F.lit, s)) for s in _steps()))).alias("step")
     moved = tiles.select("*", steps).select(*((F.col(c) + F.col("step")[k]).alias(c) for k, c in enumerate(_BLOCK)), "words", "counts")
     others = moved.join(blocks, _BLOCK).select(*_BLOCK, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "words", "counts")
@@ -162,7 +164,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     """Follow forms to their end.  Each step multiplies the frequency, so chains are short and have no circles."""
     roots = store(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
-        further = roots.join(small_side(roots.select(F.col("word").alias("root"), F.col("root").alias("next"))), "root", "left")
+        further = roots.join(small_side(roots.select(F.col("word").alias("root"), F.col("root").alias("next")), BROADCAST_WORDS), "root", "left")
         further = store(further.select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if further.where("moved").isEmpty():
             return further.select("word", "root")
