@@ -7,7 +7,7 @@ outbox keeps each alert message once, however often a job is rerun.
 
 from __future__ import annotations
 
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,11 +62,11 @@ def latest_in_range(in_range: DataFrame) -> DataFrame:
     return latest_channels(latest_summary(in_range))
 
 
-def match_rules(latest: DataFrame, thresholds: DataFrame, mode: str = "reference") -> DataFrame:
+def match_rules(latest: DataFrame, thresholds: DataFrame, mode: str = "reference", keep: Sequence[str] = ()) -> DataFrame:
     """Pair latest channel values with the rules that apply and keep breaches.
 
     ``thresholds`` holds one or more settings (set_id, x, y, z, temp, humid);
-    the result carries ``set_id``.  Rules and settings are tiny tables joined
+    the result carries ``set_id`` and the ``keep`` columns of ``latest``.  Rules and settings are tiny tables joined
     by equality on kind, channel and rule channel.
     """
     spark = latest.sparkSession
@@ -87,7 +87,7 @@ def match_rules(latest: DataFrame, thresholds: DataFrame, mode: str = "reference
         hits = hits.withColumn("shown_threshold", F.col("threshold"))
     key = F.concat(F.col("sensor_name"), F.col("key_suffix"))
     return hits.select(
-        "set_id",
+        "set_id", *keep,
         stable_id(key, F.col("variable"), F.col("rule"), F.col("ts_ms"), F.col("seq")).alias("alert_id"),
         "sensor_name", key.alias("sensor_key"), "variable", "rule", "ts", "value", "threshold",
         "shown_threshold",

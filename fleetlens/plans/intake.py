@@ -25,7 +25,7 @@ from fleetlens.plans import inputs
 from fleetlens.plans.reference_sql import (FLAT_MESSAGES_SQL, READINGS_SQL, epoch_sql,
                                            event_time_sql, number_sql)
 from fleetlens.schemas import CHANNELS
-from fleetlens.sources.readings_store import date_range, read_readings, stored_writes, write_readings
+from fleetlens.sources.readings_store import date_range, is_stored, read_readings, write_readings
 from fleetlens.sources.snapshots import read_snapshot, write_snapshot
 from fleetlens.sources.tables import read_lines, read_messages
 
@@ -104,7 +104,7 @@ def rebuild_readings_range(spark: SparkSession, data_dir: str, start=None, end=N
     """
     path = _store(spark, data_dir, table_path)
     first, last = _date(start), _date(end)
-    if stored_writes(spark, path, "messages"):
+    if is_stored(spark, path, "messages"):
         write_readings(readings_from_messages(read_messages(spark, data_dir)), path, "messages", first, last)
     else:
         ingest_messages(spark, data_dir, path)

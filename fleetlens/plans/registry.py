@@ -161,7 +161,9 @@ DELETE_SENSORS_SQL = _status_sql(
     "FROM registry_deletes),"
 ) + "\nSELECT request_id, sensor_name, status FROM st"
 
-APPLY_REGISTRY_REQUESTS_SQL = _status_sql(_REQUESTS.strip()) + """,
+REQUEST_STATUS_SQL = _status_sql(_REQUESTS.strip())
+
+APPLY_REGISTRY_REQUESTS_SQL = REQUEST_STATUS_SQL + """,
 last_op AS (SELECT sensor_name, arg_max(op, request_id) AS last_op FROM st WHERE status <> 'empty_field' GROUP BY sensor_name),
 cand AS (SELECT sensor_display_name, sensor_name, sid, -1 AS priority FROM sensor_registry
          UNION ALL SELECT sensor_display_name, sensor_name, sid, request_id FROM st WHERE status = 'added'),

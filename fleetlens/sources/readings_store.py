@@ -1,46 +1,32 @@
 """The stored readings table.
 
-Readings are kept as Parquet partitioned by ``source`` (``messages`` for the
-device store, ``lines`` for gateway text lines) and ``event_date``.  A write
-goes to a folder of its own and counts from the moment it is logged:
-
-    <path>/write-<id>/source=.../event_date=.../...
-    <path>/_writes/...    one row per write: its source and the dates it replaces
-
-It replaces all dates of its range at once, also those for which it holds no
-rows.  Readers take each date from the newest write that covers it, so other
-dates keep their files and a write that stops midway changes nothing.  The
-table assumes a single writer.
+Readings are kept as Parquet by source (``messages`` for the device store,
+``lines`` for gateway text lines) and event date, as tables of a
+:class:`~fleetlens.sources.table_set.TableSet`.  A write replaces all dates of
+its range at once, also those for which it holds no rows; other dates keep their
+files, and a write that stops midway changes nothing.  Each date is read from its
+current folder alone, however often the table was rebuilt.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.functions.time import event_date
-from fleetlens.sources.tables import read_if_present
-
-STORED = T.StructType([
-    *schemas.READINGS.fields,
-    T.StructField("source", T.StringType()),
-    T.StructField("event_date", T.DateType()),
-])
+from fleetlens.sources.table_set import NO_DATE, Part, TableSet
 
-WRITES = "number long, folder string, source string, first_date date, last_date date"
+DATED = T.StructType([*schemas.READINGS.fields, T.StructField("event_date", T.DateType())])
+SOURCES = ("messages", "lines")
 
 
-def stored_writes(spark: SparkSession, path: str, source: str | None = None) -> list[Row]:
-    """The logged writes (of ``source``), newest first."""
-    log = read_if_present(spark, f"{path}/_writes", WRITES)
-    if log is None:
-        return []
-    return (log.where(F.col("source") == source) if source else log).orderBy(F.desc("number")).collect()
+def is_stored(spark: SparkSession, path: str, source: str) -> bool:
+    """Whether ``source`` has ever been written."""
+    return source in TableSet(spark, path).version().notes.get("sources", [])
 
 
 def date_range(day: Column, first: dt.date | None, last: dt.date | None) -> Column:
@@ -53,6 +39,12 @@ def date_range(day: Column, first: dt.date | None, last: dt.date | None) -> Colu
     return inside
 
 
+def _in_range(part: Part, first: dt.date | None, last: dt.date | None) -> bool:
+    if part.day in (None, NO_DATE):
+        return first is None and last is None
+    return (first is None or part.day >= first.isoformat()) and (last is None or part.day <= last.isoformat())
+
+
 def write_readings(readings: DataFrame, path: str, source: str,
                    first: dt.date | None = None, last: dt.date | None = None) -> None:
     """Replace the event dates first..last of ``source`` (default: all) by ``readings``.
@@ -62,30 +54,23 @@ def write_readings(readings: DataFrame, path: str, source: str,
     inside each file, which keeps files few and makes device filters skip
     row groups.
     """
-    spark = readings.sparkSession
-    folder = f"write-{uuid.uuid4().hex}"
+    tables = TableSet(readings.sparkSession, path)
+    base, run = tables.version(), tables.new_run()
     staged = (readings.select(*schemas.READINGS.fieldNames())
-              .withColumn("source", F.lit(source))
               .withColumn("event_date", event_date(F.col("ts")))
               .where(date_range(F.col("event_date"), first, last)))
     (staged.hint("rebalance", "event_date")
      .sortWithinPartitions("event_date", "sid", "ts_ms")
-     .write.partitionBy("source", "event_date").parquet(f"{path}/{folder}"))
-    number = max((w["number"] for w in stored_writes(spark, path)), default=0) + 1
-    entry = spark.createDataFrame([(number, folder, source, first, last)], WRITES)
-    entry.coalesce(1).write.mode("append").parquet(f"{path}/_writes")
+     .write.partitionBy("event_date").parquet(f"{run}/table={source}"))
+    notes = {**base.notes, "sources": sorted({*base.notes.get("sources", []), source})}
+    tables.commit(run, base, lambda p: p.table == source and _in_range(p, first, last), notes)
 
 
 def read_readings(spark: SparkSession, path: str, source: str | None = None) -> DataFrame:
     """The stored readings (with ``source`` and ``event_date``); empty if none."""
-    found, newer = None, {}
-    for write in stored_writes(spark, path, source):
-        later = newer.setdefault(write["source"], [])
-        if (None, None) in later:  # all dates have been replaced since
-            continue
-        rows = spark.read.schema(STORED).parquet(f"{path}/{write['folder']}")
-        for first, last in later:
-            rows = rows.where(~date_range(F.col("event_date"), first, last))
-        later.append((write["first_date"], write["last_date"]))
+    tables = TableSet(spark, path)
+    version, found = tables.version(), None
+    for name in [source] if source else SOURCES:
+        rows = tables.read(name, DATED, version).withColumn("source", F.lit(name))
         found = rows if found is None else found.unionByName(rows)
-    return spark.createDataFrame([], STORED) if found is None else found
+    return found
