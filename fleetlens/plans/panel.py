@@ -57,11 +57,10 @@ def panel_values(named: DataFrame, minutes: int = 1,
     wide = summary.select(
         "sensor_name", "kind", F.col("cur.ts").alias("ts"),
         *[F.col(f"cur.{c}").alias(f"current_{c}") for c in CHANNELS],
-        *[rounded_mean(F.col(f"s_{c}"), F.col(f"n_{c}")).alias(f"mean_{c}") for c in CHANNELS])
-    long = channel_rows(wide, ["sensor_name", "kind", "ts"],
-                        {"current": "current", "mean": "mean"})
-    return long.select("sensor_name", "kind", "variable",
-                       shift_hours(F.col("ts"), shift).alias("ts"), "current", "mean")
+        *[f"s_{c}" for c in CHANNELS], *[f"n_{c}" for c in CHANNELS])
+    long = channel_rows(wide, ["sensor_name", "kind", "ts"], {"current": "current", "total": "s", "n": "n"})
+    return long.select("sensor_name", "kind", "variable", shift_hours(F.col("ts"), shift).alias("ts"), "current",
+                       rounded_mean(F.col("total"), F.col("n")).alias("mean"))
 
 
 def named_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +141,8 @@ def channel_means(named: DataFrame) -> DataFrame:
     summary = named.where(F.col("kind").isNotNull()).groupBy("sensor_name", "kind").agg(
         *[micro_sum(F.col(c)).alias(f"s_{c}") for c in CHANNELS],
         *[F.count(F.col(c)).alias(f"n_{c}") for c in CHANNELS])
-    wide = summary.select("sensor_name", "kind", *[f"n_{c}" for c in CHANNELS],
-                          *[rounded_mean(F.col(f"s_{c}"), F.col(f"n_{c}")).alias(f"mean_{c}")
-                            for c in CHANNELS])
-    return channel_rows(wide, ["sensor_name", "kind"], {"n_values": "n", "mean": "mean"}) \
-        .select("sensor_name", "variable", "n_values", "mean")
+    long = channel_rows(summary, ["sensor_name", "kind"], {"n_values": "n", "total": "s"})
+    return long.select("sensor_name", "variable", "n_values", rounded_mean(F.col("total"), F.col("n_values")).alias("mean"))
 
 
 def tail_means(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:

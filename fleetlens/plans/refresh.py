@@ -21,13 +21,13 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 from fleetlens.config import work_path
-from fleetlens.functions.stats import exact_mean, merge_sums, micro_sum, stored_sum
+from fleetlens.functions.stats import merge_sums, micro_sum, stored_sum
 from fleetlens.functions.time import event_date
 from fleetlens.operators.ingest import flatten_messages, quarantine_from_messages
 from fleetlens.operators.naming import with_kind
 from fleetlens.operators.ranking import ORDER
-from fleetlens.operators.reshape import channel_rows
 from fleetlens.plans.reference_sql import FLAT_MESSAGES_SQL
+from fleetlens.plans.reports import daily_means
 from fleetlens.schemas import CHANNELS
 from fleetlens.sources.readings_store import DATED
 from fleetlens.sources.table_set import NO_DATE, TableSet, Version
@@ -145,11 +145,7 @@ def stored_daily_stats(store: TableSet, sensors: DataFrame) -> DataFrame:
     Summaries are kept by device, so a change of the registry needs no new run.
     """
     named = store.read(DAILY, SUMMARIES).join(with_kind(sensors).select("sensor_name", "sid", "kind"), "sid").where("kind is not null")
-    merged = merge_summaries(named, "sensor_name", "event_date", "kind")
-    wide = merged.select("*", *[exact_mean(F.col(f"s_{c}"), F.col(f"n_{c}")).alias(f"mean_{c}") for c in CHANNELS])
-    long = channel_rows(wide, ["sensor_name", "event_date", "kind", "rows"],
-                        {"n_values": "n", "min_value": "min", "max_value": "max", "mean_value": "mean"})
-    return long.select("sensor_name", "event_date", "variable", "rows", "n_values", "min_value", "max_value", "mean_value")
+    return daily_means(merge_summaries(named, "sensor_name", "event_date", "kind"))
 
 
 # ---------------------------------------------------------------------------

@@ -132,14 +132,15 @@ def daily_stats(named: DataFrame) -> DataFrame:
     """Daily rows, values, min, max and exact mean per sensor and channel."""
     known = named.where(F.col("kind").isNotNull()).withColumn("event_date", event_date(F.col("ts")))
     stats = _channel_stats(known, ["sensor_name", "event_date"])
-    wide = stats.select("sensor_name", "event_date", "kind", "rows",
-                        *[f"n_{c}" for c in CHANNELS], *[f"min_{c}" for c in CHANNELS],
-                        *[f"max_{c}" for c in CHANNELS],
-                        *[exact_mean(F.col(f"s_{c}"), F.col(f"n_{c}")).alias(f"mean_{c}") for c in CHANNELS])
-    long = channel_rows(wide, ["sensor_name", "event_date", "kind", "rows"],
-                        {"n_values": "n", "min_value": "min", "max_value": "max", "mean_value": "mean"})
-    return long.select("sensor_name", "event_date", "variable", "rows", "n_values",
-                       "min_value", "max_value", "mean_value")
+    return daily_means(stats)
+
+
+def daily_means(stats: DataFrame) -> DataFrame:
+    """Daily counts, extremes and exact sums as one row per channel of the kind, with the mean."""
+    long = channel_rows(stats, ["sensor_name", "event_date", "kind", "rows"],
+                        {"n_values": "n", "min_value": "min", "max_value": "max", "total": "s"})
+    return long.select("sensor_name", "event_date", "variable", "rows", "n_values", "min_value", "max_value",
+                       exact_mean(F.col("total"), F.col("n_values")).alias("mean_value"))
 
 
 def daily_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,10 +155,8 @@ def hourly_channel_means(spark: SparkSession, data_dir: str, start=None, end=Non
     hourly = known.withColumn("hour", hour_start(F.col("ts_ms"))).groupBy("sensor_name", "hour", "kind").agg(
         *[F.count(F.col(c)).alias(f"n_{c}") for c in CHANNELS],
         *[micro_sum(F.col(c)).alias(f"s_{c}") for c in CHANNELS])
-    wide = hourly.select("sensor_name", "hour", "kind", *[f"n_{c}" for c in CHANNELS],
-                         *[exact_mean(F.col(f"s_{c}"), F.col(f"n_{c}")).alias(f"mean_{c}") for c in CHANNELS])
-    return channel_rows(wide, ["sensor_name", "hour", "kind"], {"n_values": "n", "mean_value": "mean"}) \
-        .select("sensor_name", "hour", "variable", "n_values", "mean_value")
+    long = channel_rows(hourly, ["sensor_name", "hour", "kind"], {"n_values": "n", "total": "s"})
+    return long.select("sensor_name", "hour", "variable", "n_values", exact_mean(F.col("total"), F.col("n_values")).alias("mean_value"))
 
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,13 +124,9 @@ def daily_state(named: DataFrame) -> DataFrame:
 
 def daily_rows(state: DataFrame) -> DataFrame:
     """Aggregate state to one row per sensor, date and channel of its kind."""
-    wide = state.select("sensor_name", "event_date", "kind", "rows",
-                        *[f"n_{c}" for c in CHANNELS], *[f"min_{c}" for c in CHANNELS],
-                        *[f"max_{c}" for c in CHANNELS],
-                        *[exact_mean(F.col(f"s_{c}"), F.col(f"n_{c}")).alias(f"mean_{c}") for c in CHANNELS])
-    long = channel_rows(wide, ["sensor_name", "event_date", "kind", "rows"],
-                        {"n_values": "n", "min_value": "min", "max_value": "max", "mean_value": "mean"})
-    return long.select(*DAILY_STATS.fieldNames())
+    long = channel_rows(state, ["sensor_name", "event_date", "kind", "rows"],
+                        {"n_values": "n", "min_value": "min", "max_value": "max", "total": "s"})
+    return long.withColumn("mean_value", exact_mean(F.col("total"), F.col("n_values"))).select(*DAILY_STATS.fieldNames())
 
 
 def stream_daily_stats(spark: SparkSession, source_path: str, sensors: DataFrame, table_path: str,
