@@ -35,7 +35,7 @@ def rows_for(minutes: int) -> int:
     return ROWS_PER_MINUTE * int(minutes)
 
 
-def _channel_summary(df: DataFrame) -> DataFrame:
+def channel_summary(df: DataFrame) -> DataFrame:
     """Latest row, exact sums and counts per channel, per sensor."""
     return df.groupBy("sensor_name", "kind").agg(
         F.max_by(F.struct("ts", *CHANNELS), F.struct("ts_ms", "seq")).alias("cur"),
@@ -53,7 +53,11 @@ def panel_values(named: DataFrame, minutes: int = 1,
     """
     accel = tail(named.where(F.col("kind") == ACCEL), rows_for(minutes))
     climate = named.where(F.col("kind") == CLIMATE)
-    summary = _channel_summary(accel).unionByName(_channel_summary(climate))
+    return summary_values(channel_summary(accel).unionByName(channel_summary(climate)), shift)
+
+
+def summary_values(summary: DataFrame, shift: int = PANEL_SHIFT_HOURS) -> DataFrame:
+    """Summaries of :func:`channel_summary` as one row per channel of the kind."""
     wide = summary.select(
         "sensor_name", "kind", F.col("cur.ts").alias("ts"),
         *[F.col(f"cur.{c}").alias(f"current_{c}") for c in CHANNELS],
@@ -78,7 +82,7 @@ def battery_second(named: DataFrame) -> DataFrame:
     return nth_by_seq(named, 2, "sensor_name", "power", "battery")
 
 
-def _titles(chosen: DataFrame, named: DataFrame) -> DataFrame:
+def sensor_titles(chosen: DataFrame, named: DataFrame) -> DataFrame:
     return (chosen.select("sensor_name", "sensor_display_name")
             .join(battery_second(named), "sensor_name", "left")
             .select("sensor_name", "battery",
@@ -94,7 +98,7 @@ def sensor_panel(spark: SparkSession, data_dir: str, names: Iterable[str] | None
     chosen = select_sensors(inputs.registry(spark, data_dir), names, require=True)
     named = inputs.named_readings_of(spark, data_dir, chosen)
     values = panel_values(named, minutes)
-    return (values.join(_titles(chosen, named), "sensor_name", "left")
+    return (values.join(sensor_titles(chosen, named), "sensor_name", "left")
             .select("sensor_name", "kind", "variable", "ts", "current", "mean", "battery", "title"))
 
 
@@ -109,12 +113,18 @@ def chart_series(spark: SparkSession, data_dir: str, names: Iterable[str] | None
     chosen = select_sensors(inputs.registry(spark, data_dir), names)
     named = inputs.named_readings_of(spark, data_dir, chosen)
     recent = tail(named.where(F.col("kind").isNotNull()), rows_for(minutes))
+    return chart_rows(recent, sensor_titles(chosen, named), channels, guides, shift)
+
+
+def chart_rows(recent: DataFrame, titles: DataFrame, channels: Iterable[str] | None = None,
+               guides: Iterable[str] = (), shift: int = CHART_SHIFT_HOURS) -> DataFrame:
+    """The chart's long table for readings that are already cut to the window."""
     ids = ["sensor_name", "kind", "seq", "ts"]
     series = to_long(recent.select(*ids, *CHANNELS), ids, chosen_channels(channels))
     guide = guide_rows(recent, ids, guides)
     if guide is not None:
         series = series.unionByName(guide)
-    return (series.join(_titles(chosen, named), "sensor_name", "left")
+    return (series.join(titles, "sensor_name", "left")
             .select("sensor_name", "title", "seq", shift_hours(F.col("ts"), shift).alias("ts"),
                     "variable", "value"))
 

@@ -1,61 +1,40 @@
-"""Live panel and chart kept current by stateful streams.
+"""Live panel and chart kept current by streams.
 
-Ranking is not available on streams, so each sensor's state is kept by a
-grouped pandas function (``applyInPandasWithState``).  Per sensor it holds:
+Each refresh reduces its new readings per sensor and merges them into stored state:
 
-* the last ``12 * minutes`` rows by ORDER (the tail: current value,
-  accelerometer mean, chart rows);
+* the last ``12 * minutes`` rows by ORDER (current value, accelerometer mean,
+  chart rows);
 * exact sums and counts of each channel over all rows (climate mean);
-* the two rows with the lowest ``seq`` (the battery the panel shows).
+* the two rows with the lowest ``seq`` (the battery that the panel shows).
 
-That state never grows past the panel window.  A late row with an old time
-enters the tail only if it belongs there, always counts in the history sums,
-and can change the battery pick, exactly as a batch recomputation would.
-Means are computed in exact integer arithmetic and rounded half to even, so
-they equal the batch jobs' means.
+The state never grows past the panel window.  A late row with an old time
+enters the last rows only if it belongs there, always counts in the sums, and can
+change the battery, exactly as in the batch jobs, whose functions do the work.
+
+State and result are tables of one :class:`~fleetlens.sources.table_set.TableSet`
+and change together with the number of the micro-batch, so a batch that is
+repeated after a failure counts once.  A stream with a new checkpoint reads
+everything again and starts with empty state.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import sys
-from fractions import Fraction
-from typing import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetlens.functions.formatting import PANEL_TITLE_SEPARATOR
-from fleetlens.functions.kinds import KIND_CHANNELS
+from fleetlens.functions.kinds import ACCEL, CLIMATE
+from fleetlens.functions.stats import merge_sums, micro_sum, stored_sum
 from fleetlens.operators.ingest import readings_from_messages
 from fleetlens.operators.naming import attach_sensors
-from fleetlens.operators.reshape import GUIDES, chosen_channels
+from fleetlens.operators.ranking import tail
+from fleetlens.plans.panel import channel_summary, chart_rows, rows_for, sensor_titles, summary_values
 from fleetlens.schemas import CHANNELS
+from fleetlens.sources.table_set import TableSet, Version
 from fleetlens.streaming.sources import REFRESH, message_stream, start
-from fleetlens.streaming.tables import upsert_snapshot
-
-ROWS_PER_MINUTE = 12
-PANEL_SHIFT = dt.timedelta(hours=9)
-CHART_SHIFT = dt.timedelta(hours=24)
-_EPOCH = dt.datetime(1970, 1, 1)
-
-STATE = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("display", T.StringType()),
-    T.StructField("tail_ms", T.ArrayType(T.LongType())),
-    T.StructField("tail_seq", T.ArrayType(T.LongType())),
-    *[T.StructField(f"tail_{c}", T.ArrayType(T.DoubleType())) for c in CHANNELS],
-    T.StructField("sums", T.ArrayType(T.StringType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-    T.StructField("low_seq", T.ArrayType(T.LongType())),
-    T.StructField("low_power", T.ArrayType(T.StringType())),
-])
 
 PANEL = T.StructType([
     T.StructField("sensor_name", T.StringType()),
@@ -77,183 +56,88 @@ CHART = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
-_INPUT_COLUMNS = ("sensor_name", "sensor_display_name", "kind", "seq", "ts_ms", *CHANNELS, "power")
+_NAMES = [T.StructField(c, T.StringType()) for c in ("sensor_name", "sensor_display_name", "kind")]
+RECENT = T.StructType([*_NAMES, T.StructField("seq", T.LongType()), T.StructField("ts_ms", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
+                       *[T.StructField(c, T.DoubleType()) for c in CHANNELS]])
+LOWEST = T.StructType([_NAMES[0], T.StructField("seq", T.LongType()), T.StructField("power", T.StringType())])
+SUMS = T.StructType([_NAMES[0], _NAMES[2], *[T.StructField(f"n_{c}", T.LongType()) for c in CHANNELS], *[T.StructField(f"s_{c}", stored_sum()) for c in CHANNELS]])
 
-# The state functions run in Python workers.  Pickling this module's code by
-# value ships it with the job, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def _two_lowest(rows: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("sensor_name").orderBy("seq"))
+    return rows.select(*LOWEST.fieldNames()).withColumn("rank", rank).where("rank <= 2").drop("rank")
 
-def _micro(value: float) -> int:
-    """A value in millionths, half away from zero (as the batch jobs sum it)."""
-    scaled = value * 1_000_000.0
-    return int(math.floor(scaled + 0.5)) if scaled >= 0 else -int(math.floor(-scaled + 0.5))
 
+def _sums(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("kind") == CLIMATE).groupBy("sensor_name", "kind").agg(
+        *[F.count(c).alias(f"n_{c}") for c in CHANNELS], *[micro_sum(F.col(c)).alias(f"s_{c}") for c in CHANNELS])
 
-def _rounded_mean(total: int, count: int) -> float | None:
-    if count == 0:
-        return None
-    return float(round(Fraction(total, count * 1_000_000), 4))
 
+def _merge(store: TableSet, batch: DataFrame, base: Version, run: str, size: int) -> None:
+    """Write the state after ``batch``."""
+    recent = store.read("recent", RECENT, base).unionByName(batch.where("kind is not null").select(*RECENT.fieldNames()))
+    tail(recent, size).drop("rank").write.parquet(f"{run}/table=recent")
+    _two_lowest(store.read("lowest", LOWEST, base).unionByName(_two_lowest(batch))).write.parquet(f"{run}/table=lowest")
+    sums = store.read("sums", SUMS, base).unionByName(_sums(batch)).groupBy("sensor_name", "kind").agg(
+        *[F.sum(f"n_{c}").alias(f"n_{c}") for c in CHANNELS], *[merge_sums(F.col(f"s_{c}")).alias(f"s_{c}") for c in CHANNELS])
+    sums.write.parquet(f"{run}/table=sums")
 
-def _event_time(ts_ms: int) -> dt.datetime:
-    return _EPOCH + dt.timedelta(seconds=ts_ms // 1000)
 
+def _titles(store: TableSet, state: Version) -> DataFrame:
+    sensors = store.read("recent", RECENT, state).select("sensor_name", "sensor_display_name").distinct()
+    return sensor_titles(sensors, store.read("lowest", LOWEST, state))
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
 
+def _panel_rows(store: TableSet, state: Version) -> DataFrame:
+    recent = store.read("recent", RECENT, state)
+    latest = channel_summary(recent.where(F.col("kind") == CLIMATE)).select("sensor_name", "kind", "cur")
+    climate = latest.join(store.read("sums", SUMS, state), ["sensor_name", "kind"])
+    values = summary_values(channel_summary(recent.where(F.col("kind") == ACCEL)).unionByName(climate))
+    return values.join(_titles(store, state), "sensor_name", "left").select(*PANEL.fieldNames())
 
-class _SensorState:
-    """One sensor's bounded state and how new rows fold into it."""
 
-    def __init__(self, saved: tuple | None, size: int):
-        self.size = size
-        if saved is None:
-            self.kind = self.display = None
-            self.tail: list[tuple] = []
-            self.sums = [0] * len(CHANNELS)
-            self.counts = [0] * len(CHANNELS)
-            self.low: list[tuple] = []
-            return
-        (self.kind, self.display, tail_ms, tail_seq, *rest) = saved
-        columns = rest[:len(CHANNELS)]
-        sums, counts, low_seq, low_power = rest[len(CHANNELS):]
-        self.tail = [(tail_ms[i], tail_seq[i], *[columns[c][i] for c in range(len(CHANNELS))])
-                     for i in range(len(tail_ms))]
-        self.sums = [int(s) for s in sums]
-        self.counts = list(counts)
-        self.low = list(zip(low_seq, low_power))
-
-    def add(self, frame: pd.DataFrame) -> None:
-        if frame.empty:
+def _keep_current(spark: SparkSession, source_path: str, sensors: DataFrame, table_root: str, checkpoint_path: str, minutes: int,
+                  result: str, rows: Callable[[TableSet, Version], DataFrame], trigger: str | None, available_now: bool, max_files: int | None) -> StreamingQuery:
+    named = attach_sensors(readings_from_messages(message_stream(spark, source_path, max_files)), sensors)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        store = TableSet(batch.sparkSession, table_root)
+        stored = store.version()
+        known = stored.notes.get("checkpoint") == checkpoint_path
+        if known and stored.notes["batch"] >= batch_id:
             return
-        self.kind = frame["kind"].iloc[0]
-        self.display = frame["sensor_display_name"].iloc[0]
-        rows = [(int(r.ts_ms), int(r.seq), *[_none(getattr(r, c)) for c in CHANNELS])
-                for r in frame.itertuples(index=False)]
-        for i, c in enumerate(CHANNELS):
-            values = [v for v in frame[c].tolist() if _none(v) is not None]
-            self.sums[i] += sum(_micro(v) for v in values)
-            self.counts[i] += len(values)
-        self.tail = sorted(self.tail + rows, key=lambda r: (r[0], r[1]))[-self.size:]
-        low = self.low + [(int(s), _none(p)) for s, p in zip(frame["seq"], frame["power"])]
-        self.low = sorted(low, key=lambda r: r[0])[:2]
-
-    def saved(self) -> tuple:
-        return (self.kind, self.display,
-                [r[0] for r in self.tail], [r[1] for r in self.tail],
-                *[[r[2 + i] for r in self.tail] for i in range(len(CHANNELS))],
-                [str(s) for s in self.sums], self.counts,
-                [s for s, _ in self.low], [p for _, p in self.low])
-
-    @property
-    def battery(self) -> str | None:
-        return self.low[1][1] if len(self.low) == 2 else None
-
-    @property
-    def title(self) -> str:
-        return f"{self.display}{PANEL_TITLE_SEPARATOR}{self.battery or ''}"
-
-    def panel_rows(self, name: str) -> list[tuple]:
-        if self.kind not in KIND_CHANNELS or not self.tail:
-            return []
-        last = self.tail[-1]
-        ts = _event_time(last[0]) + PANEL_SHIFT
-        out = []
-        for c in KIND_CHANNELS[self.kind]:
-            i = CHANNELS.index(c)
-            if self.kind == "accel":
-                values = [r[2 + i] for r in self.tail if r[2 + i] is not None]
-                mean = _rounded_mean(sum(_micro(v) for v in values), len(values))
-            else:
-                mean = _rounded_mean(self.sums[i], self.counts[i])
-            out.append((name, self.kind, c, ts, last[2 + i], mean, self.battery, self.title))
-        return out
-
-    def chart_rows(self, name: str, channels: list[str], guides: list[str]) -> list[tuple]:
-        if self.kind not in KIND_CHANNELS:
-            return []
-        chans = [c for c in KIND_CHANNELS[self.kind] if c in channels]
-        out = []
-        for r in self.tail:
-            ts = _event_time(r[0]) + CHART_SHIFT
-            for c in chans:
-                out.append((name, self.title, r[1], ts, c, r[2 + CHANNELS.index(c)]))
-            if self.kind == "accel":
-                for g in guides:
-                    out.append((name, self.title, r[1], ts, g, GUIDES[g]))
-        return out
-
-
-def _panel_function(size: int):
-    def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = _SensorState(state.get if state.exists else None, size)
-        for frame in frames:
-            sensor.add(frame)
-        state.update(sensor.saved())
-        rows = sensor.panel_rows(key[0])
-        if rows:
-            yield pd.DataFrame(rows, columns=PANEL.fieldNames())
-    return fold
-
-
-def _chart_function(size: int, channels: list[str], guides: list[str]):
-    def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = _SensorState(state.get if state.exists else None, size)
-        for frame in frames:
-            sensor.add(frame)
-        state.update(sensor.saved())
-        rows = sensor.chart_rows(key[0], channels, guides)
-        # A marker row keeps sensors whose chart became empty replaceable.
-        yield pd.DataFrame(rows or [(key[0], None, None, None, None, None)], columns=CHART.fieldNames())
-    return fold
-
-
-def _named_stream(spark: SparkSession, source_path: str, sensors: DataFrame,
-                  max_files: int | None) -> DataFrame:
-    readings = readings_from_messages(message_stream(spark, source_path, max_files))
-    return attach_sensors(readings, sensors).select(*_INPUT_COLUMNS)
+        batch, run = batch.persist(), store.new_run()
+        try:
+            _merge(store, batch, stored if known else Version(), run, rows_for(minutes))
+            rows(store, Version(parts=store.parts_of(run))).write.parquet(f"{run}/table={result}")
+            store.commit(run, stored, lambda part: True, {"checkpoint": checkpoint_path, "batch": batch_id})
+        finally:
+            batch.unpersist()
+
+    return start(named.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint_path), trigger, available_now)
 
 
 def stream_panel(spark: SparkSession, source_path: str, sensors: DataFrame, table_root: str,
                  checkpoint_path: str, minutes: int = 1, trigger: str | None = REFRESH,
                  available_now: bool = False, max_files: int | None = None) -> StreamingQuery:
-    """Keep every sensor's panel rows current; each refresh upserts the sensors it touched."""
-    named = _named_stream(spark, source_path, sensors, max_files)
-    panel = named.groupBy("sensor_name").applyInPandasWithState(
-        _panel_function(ROWS_PER_MINUTE * minutes), PANEL, STATE, "update",
-        GroupStateTimeout.NoTimeout)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch.sparkSession, batch, table_root, ["sensor_name", "variable"])
-
-    writer = panel.writeStream.outputMode("update").foreachBatch(upsert) \
-        .option("checkpointLocation", checkpoint_path)
-    return start(writer, trigger, available_now)
+    """Keep every sensor's panel rows current, see :func:`read_panel`."""
+    return _keep_current(spark, source_path, sensors, table_root, checkpoint_path, minutes, "panel", _panel_rows, trigger, available_now, max_files)
 
 
 def stream_chart_series(spark: SparkSession, source_path: str, sensors: DataFrame, table_root: str,
                         checkpoint_path: str, minutes: int = 1, channels=None, guides=(),
                         trigger: str | None = REFRESH, available_now: bool = False,
                         max_files: int | None = None) -> StreamingQuery:
-    """Keep each sensor's chart rows current; a sensor's rows are replaced whole
-    whenever its window changes."""
-    named = _named_stream(spark, source_path, sensors, max_files)
-    chosen_guides = [g for g in GUIDES if g in set(guides)]
-    chart = named.groupBy("sensor_name").applyInPandasWithState(
-        _chart_function(ROWS_PER_MINUTE * minutes, chosen_channels(channels), chosen_guides),
-        CHART, STATE, "update", GroupStateTimeout.NoTimeout)
+    """Keep every sensor's chart rows current, see :func:`read_chart`."""
+    rows = lambda store, state: chart_rows(store.read("recent", RECENT, state), _titles(store, state), channels, guides).select(*CHART.fieldNames())
+    return _keep_current(spark, source_path, sensors, table_root, checkpoint_path, minutes, "chart", rows, trigger, available_now, max_files)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch.sparkSession, batch, table_root, ["sensor_name"])
 
-    writer = chart.writeStream.outputMode("update").foreachBatch(replace) \
-        .option("checkpointLocation", checkpoint_path)
-    return start(writer, trigger, available_now)
+def read_panel(spark: SparkSession, table_root: str) -> DataFrame:
+    """Panel rows as of the last refresh of :func:`stream_panel`."""
+    return TableSet(spark, table_root).read("panel", PANEL)
 
 
 def read_chart(spark: SparkSession, table_root: str) -> DataFrame:
-    """Chart rows of the table kept by :func:`stream_chart_series`."""
-    from fleetlens.streaming.tables import read_table_or_empty
-    return read_table_or_empty(spark, table_root, CHART).where(F.col("variable").isNotNull())
+    """Chart rows as of the last refresh of :func:`stream_chart_series`."""
+    return TableSet(spark, table_root).read("chart", CHART)

@@ -29,6 +29,7 @@ def _chunks():
         message(301, T0 + 5000 * 20, "A1", 2980, X=4.0, Y=-1.0, Z=0.0),     # newest accel row
         message(302, T0 - 5000, "B2", 2795, temperature=30, humidity=10),  # late climate row
         message(303, None, "A1", 2980, X=1),                                # unreadable time
+        message(304, T0 - 9000, "B2", 2795, temperature="1e305", humidity="0.0000001"),  # as huge and tiny as text allows
     ]
     return tables, first, second
 
@@ -65,10 +66,37 @@ def test_panel_stream_equals_batch(spark, landing):
     registry = spark.read.parquet(os.path.join(landing[1], "sensor_registry.parquet"))
     base, data = _drive(spark, landing, "panel", lambda src, b: live_panel.stream_panel(
         spark, src, registry, f"{b}/table", f"{b}/cp", available_now=True, max_files=1))
-    got = read_snapshot(spark, f"{base}/table", live_panel.PANEL)
+    got = live_panel.read_panel(spark, f"{base}/table")
     assert _rows(got) == _rows(panel.sensor_panel(spark, data))
 
 
+def test_repeated_batch_counts_once_and_new_checkpoint_starts_over(spark, landing, monkeypatch):
+    registry = spark.read.parquet(os.path.join(landing[1], "sensor_registry.parquet"))
+    commit, stopped = live_panel.TableSet.commit, []
+
+    def stops_after_second(self, *args):
+        version = commit(self, *args)
+        if version.number == 2 and not stopped:
+            stopped.append(True)
+            raise RuntimeError("stopped for the test")
+        return version
+
+    def start(src, b):
+        query = live_panel.stream_panel(spark, src, registry, f"{b}/table", f"{b}/cp", available_now=True)
+        try:
+            query.awaitTermination()
+        except Exception:
+            query = live_panel.stream_panel(spark, src, registry, f"{b}/table", f"{b}/cp", available_now=True)
+        return query
+
+    monkeypatch.setattr(live_panel.TableSet, "commit", stops_after_second)
+    base, data = _drive(spark, landing, "panel-again", start)
+    expected = _rows(panel.sensor_panel(spark, data))
+    assert stopped and _rows(live_panel.read_panel(spark, f"{base}/table")) == expected
+    live_panel.stream_panel(spark, f"{base}/landing", registry, f"{base}/table", f"{base}/other", available_now=True).awaitTermination()
+    assert _rows(live_panel.read_panel(spark, f"{base}/table")) == expected
+
+
 def test_chart_stream_equals_batch(spark, landing):
     registry = spark.read.parquet(os.path.join(landing[1], "sensor_registry.parquet"))
     guides = ["+ Threshold"]
