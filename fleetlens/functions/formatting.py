@@ -39,7 +39,12 @@ def decimal_text(value: Column) -> Column:
     Always positional (never an exponent) and with at least one digit after
     the point: 2.5, 20.0, 3.25, 0.0001, 10000000.0.
     """
-    text = value.cast("string")
+    # Java 17 writes some doubles with more digits than they need; the fewest that
+    # read back to the same number are the right ones.
+    text = F.format_string("%.16E", value)
+    for digits in (15, 14):
+        shorter = F.format_string(f"%.{digits}E", value)
+        text = F.when(shorter.cast("double") == value, shorter).otherwise(text)
     mantissa = F.substring_index(text, "E", 1)
     exponent = F.substring_index(text, "E", -1).cast("int")
     negative = mantissa.startswith("-")
@@ -56,8 +61,7 @@ def decimal_text(value: Column) -> Column:
     large = F.concat(large_int, F.lit("."),
                      F.when(large_frac == "", F.lit("0")).otherwise(large_frac))
     positional = F.when(point <= 0, small).otherwise(large)
-    converted = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), positional)
-    return F.when(text.contains("E"), converted).otherwise(text)
+    return F.when(value.isNotNull(), F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), positional))
 
 
 def _template_pieces(template: str) -> list[str]:

@@ -26,6 +26,9 @@ ORDER = ("ts_ms", "seq")
 # so summaries are about a hundredth of the rows and no sensor stays in one task.
 BUCKET_MS = 600_000
 
+# The longest tail that Spark cuts in each partition before the shuffle.
+GROUP_LIMIT = 1000
+
 
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -37,9 +40,15 @@ def newest_first(key: str | Sequence[str]) -> Window:
 
 def tail(df: DataFrame, n: int, key: str | Sequence[str] = "sensor_name",
          rank_col: str = "rank") -> DataFrame:
-    """Each key's last ``n`` rows by ORDER (all if fewer), ranked 1 = latest."""
+    """Each key's last ``n`` rows by ORDER (all if fewer), ranked 1 = latest.
+
+    For a long tail the time buckets that it reaches into are found first, so that
+    only their rows are sorted, not all rows of a busy key.
+    """
     if n < 1:
         raise ValueError("a tail needs at least one row")
+    if n > GROUP_LIMIT:
+        df = _newest_buckets(df, n, key)
     ranked = df.withColumn(rank_col, F.row_number().over(newest_first(key)))
     return ranked.where(F.col(rank_col) <= n)
 
@@ -78,6 +87,15 @@ def _bucketed(df: DataFrame, key: str | Sequence[str], bucket_ms: int) -> tuple[
     return staged, Window.partitionBy("_key", "_bucket").orderBy(*ORDER)
 
 
+def _newest_buckets(df: DataFrame, n: int, key: str | Sequence[str]) -> DataFrame:
+    """The rows of each key's newest time buckets that together hold its last ``n`` rows."""
+    staged, _ = _bucketed(df, key, BUCKET_MS)
+    counts = staged.groupBy("_key", "_bucket").agg(F.count(F.lit(1)).alias("rows"))
+    newer = Window.partitionBy("_key").orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = counts.withColumn("_newer", F.coalesce(F.sum("rows").over(newer), F.lit(0))).where(F.col("_newer") < n)
+    return staged.join(reached.select("_key", "_bucket"), ["_key", "_bucket"], "left_semi").select(df.columns)
+
+
 def _key_counts(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per bucket: the key's rows in earlier buckets, all its rows, and its values in each column."""
     per_bucket = staged.groupBy("_key", "_bucket").agg(

@@ -87,8 +87,12 @@ def run_requests(spark: SparkSession, registry: DataFrame, requests: DataFrame,
     Returns the new version's folder; its statuses are stored under
     ``_statuses/<folder>`` before the version is committed.
     """
-    new_registry, statuses = apply_requests(registry, requests)
+    return write_requests(spark, *apply_requests(registry, requests), registry_path, token)
 
+
+def write_requests(spark: SparkSession, new_registry: DataFrame, statuses: DataFrame,
+                   registry_path: str, token: str | None = None) -> str:
+    """Store a registry version together with the statuses of the requests behind it."""
     def save_statuses(folder: str) -> None:
         statuses.write.mode("errorifexists").parquet(f"{registry_path}/_statuses/{folder}")
 

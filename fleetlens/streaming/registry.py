@@ -1,42 +1,79 @@
 """Registry requests applied as they are filed.
 
-Add and delete requests land as files in two folders, in request order.
-Each micro-batch applies its requests in ``request_id`` order to the newest
-registry snapshot, writes the next snapshot and records one status per
-request.  The snapshot commit carries the stream's checkpoint and batch id, so
-a replayed batch is recognised and changes nothing.
+Add and delete requests land as files in two folders.  A micro-batch may hold a
+delete whose add comes later from the other folder, so requests are not simply
+applied as they come.  Each micro-batch looks up all earlier requests for the names
+that it touches and replays these names in ``request_id`` order from the registry
+as it was before the stream.  The result is the same for any split into files.
+
+Every version keeps the statuses of the requests that it replayed; a request's
+status is the one in the newest version that has it.  The commit carries the
+stream's checkpoint and batch id, so a replayed batch is recognised and changes
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.operators.registry_requests import as_requests
-from fleetlens.plans.registry import read_registry, run_requests
-from fleetlens.sources.snapshots import log_state
+from fleetlens import schemas
+from fleetlens.operators.registry_requests import REQUEST_COLUMNS, apply_requests, as_requests
+from fleetlens.plans.registry import STATUSES, write_requests
+from fleetlens.sources.snapshots import committed
 from fleetlens.streaming.sources import REFRESH, request_streams, start
 
 
+def _statuses(spark: SparkSession, registry_path: str, folders: list[str]) -> DataFrame:
+    """Requests with their statuses and ``v``, which grows with the version that holds them."""
+    root, schema = f"{registry_path}/_statuses", T.StructType([*STATUSES.fields, T.StructField("v", T.StringType())])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*(f"{root}/{f}" for f in folders))
+
+
 def stream_registry_requests(spark: SparkSession, adds_path: str, deletes_path: str,
                              initial: DataFrame, registry_path: str, checkpoint_path: str,
                              trigger: str | None = REFRESH, available_now: bool = False,
                              max_files: int | None = None) -> StreamingQuery:
     """Keep the registry at ``registry_path`` current with filed requests.
 
-    ``initial`` seeds the store when it has no snapshot yet.
+    ``initial`` is the registry before the first request, unless the store had a
+    version before the stream began.
     """
     adds, deletes = request_streams(spark, adds_path, deletes_path, max_files)
     requests = as_requests(adds, deletes)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        token = f"{checkpoint_path}:{batch_id}"
-        _, folder, done = log_state(session, registry_path, token)
-        if done:
+        token, versions = f"{checkpoint_path}:{batch_id}", committed(session, registry_path)
+        own = [v for v in versions if (v.token or "").startswith(f"{checkpoint_path}:")]
+        if any(v.token == token for v in own):
             return
-        current = read_registry(session, registry_path) if folder else initial
-        run_requests(session, current, batch, registry_path, token)
+        read = lambda v: session.read.schema(schemas.SENSOR_REGISTRY).parquet(f"{registry_path}/{v.folder}")
+        before = [v for v in versions if not own or v.version < own[0].version]
+        seed = read(before[-1]) if before else initial
+        current = read(versions[-1]) if versions else initial
+
+        batch = batch.persist()
+        try:
+            names = batch.select("sensor_name").distinct()
+            earlier = _statuses(session, registry_path, [v.folder for v in own]).join(names, "sensor_name", "left_semi")
+            replayed = earlier.select(*REQUEST_COLUMNS).unionByName(batch.select(*REQUEST_COLUMNS)).distinct()
+            rows, statuses = apply_requests(seed.join(names, "sensor_name", "left_semi"), replayed)
+            registry = current.join(names, "sensor_name", "left_anti").select(*schemas.SENSOR_REGISTRY.fieldNames()).unionByName(rows)
+            write_requests(session, registry, statuses, registry_path, token)
+        finally:
+            batch.unpersist()
 
     writer = requests.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     return start(writer, trigger, available_now)
+
+
+def read_request_statuses(spark: SparkSession, registry_path: str) -> DataFrame:
+    """One status per request, from the newest version that replayed it."""
+    found = _statuses(spark, registry_path, [v.folder for v in committed(spark, registry_path)])
+    newest = found.groupBy("request_id").agg(F.max_by(F.struct(*STATUSES.fieldNames()), "v").alias("r"))
+    return newest.select("r.*")

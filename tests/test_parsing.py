@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import random
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +120,13 @@ def test_items_from_json_files(spark, tmp_path):
     assert (rows["A1"].x, rows["A1"].y, rows["A1"].z, rows["A1"].power) == (0.0, -2.5, 1.5, "3000")
     assert (rows["B2"].temp, rows["B2"].humid, rows["B2"].ts_ms) == (20.0, 50.0, 1675036810000)
     assert str(rows["A1"].ts) == "2023-01-30 00:00:05"
+
+
+def test_decimal_text_has_the_fewest_digits(spark):
+    rng = random.Random(6)
+    values = [1e23, 2e-3, 1e22, 9.5e-322, 1.7976931348623157e308, -1e23, 0.1 + 0.2, 2.0 ** 70, 123456.789]
+    values += [rng.uniform(-1, 1) * 10.0 ** rng.randrange(-30, 30) for _ in range(300)] + [round(rng.uniform(-99, 99), 3) for _ in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for r in df.select("v", decimal_text(F.col("v")).alias("t")).collect():
+        plain = format(Decimal(repr(r.v)), "f")
+        assert r.t == (plain if "." in plain else plain + ".0")

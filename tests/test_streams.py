@@ -8,6 +8,7 @@ import os
 import pytest
 
 from fleetlens import schemas
+from fleetlens.operators.registry_requests import apply_requests, as_requests
 from fleetlens.plans import panel, reports
 from fleetlens.sources.outbox import read_outbox
 from fleetlens.sources.snapshots import read_snapshot
@@ -170,3 +171,24 @@ def test_registry_stream_applies_requests_in_order(spark, tmp_path):
         run().awaitTermination()
     final = read_snapshot(spark, f"{root}/registry", schemas.SENSOR_REGISTRY).collect()
     assert [tuple(r) for r in final] == [("Again", "kasoku_1", "C3")]
+
+
+def test_registry_stream_equals_batch_for_any_files(spark, tmp_path):
+    """A delete can land before the add that it belongs to (made-up requests, one file each)."""
+    import datetime as dt
+    when = dt.datetime(2023, 1, 30, tzinfo=dt.timezone.utc)
+    root = str(tmp_path)
+    initial = spark.createDataFrame([("A", "s0", "A0")], schemas.SENSOR_REGISTRY)
+    adds = [(1, "One", "s1", "A1", when), (3, "Three", "s3", "A3", when), (5, "Again", "s0", "A5", when), (7, "", "s7", None, when)]
+    deletes = [(4, "s3", when), (6, "s1", when), (2, "s0", when)]
+    for k, row in enumerate(adds):
+        spark.createDataFrame([row], schemas.REGISTRY_ADDS).coalesce(1).write.mode("append").parquet(f"{root}/adds")
+        if k < len(deletes):
+            spark.createDataFrame([deletes[k]], schemas.REGISTRY_DELETES).coalesce(1).write.mode("append").parquet(f"{root}/deletes")
+    live_registry.stream_registry_requests(spark, f"{root}/adds", f"{root}/deletes", initial, f"{root}/registry", f"{root}/cp",
+                                           available_now=True, max_files=1).awaitTermination()
+    requests = as_requests(spark.createDataFrame(adds, schemas.REGISTRY_ADDS), spark.createDataFrame(deletes, schemas.REGISTRY_DELETES))
+    registry, statuses = apply_requests(initial, requests)
+    assert _rows(read_snapshot(spark, f"{root}/registry", schemas.SENSOR_REGISTRY)) == _rows(registry)
+    found = live_registry.read_request_statuses(spark, f"{root}/registry")
+    assert _rows(found.select("request_id", "status")) == _rows(statuses.select("request_id", "status"))
