@@ -29,6 +29,9 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Long texts are searched in pieces of about a thousand characters.  They end after a
+# character that no secret holds, or a space that is not beside a colon or equals sign.
+PIECE = r"""(?s).{1000}.*?(?:[^A-Za-z0-9+/_.=\-"'\x20:]|(?<![:=\x20])\x20(?![:=\x20]))|.+"""
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _LOWER, _UPPER, _DIGITS = ALPHABET[:26], ALPHABET[26:52], ALPHABET[52:62]
 KEY_ALPHABETS = (_DIGITS + "abcdef", _DIGITS + "ABCDEF", _LOWER + _DIGITS, _UPPER + _DIGITS, ALPHABET[:62], ALPHABET[:62] + "+/", ALPHABET[:62] + "_-")
@@ -46,6 +49,10 @@ package page parameter path picture position process product project property pu
 response result return search section security select server service session setting simple source standard start state status
 string style summary support system table template test text time title total type update upload user value version video view
 water website width window with world write year""".split()
+# Parts of syllables in European languages.
+ONSETS = "b c d f g h j k l m n p r s t v w z br ch cz dr fr gr kl kr pl pr rz sch sk st str sz tr th qu".split() + [""] * 6
+VOWELS = "a e i o u y aa ee ii oo uu ai au ei ie io ou".split() + list("aeiou") * 3
+CODAS = "l m n r s t k ck ll mm nn rr ss tt nt nd st rt ng".split() + [""] * 25
 MOST_WORDS = 5_000
 RANDOM_RATIO = 12.0
 SAMPLE_ROWS = 20_000
@@ -80,13 +87,12 @@ def _pairs(value: Column) -> Column:
     return F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes)), lambda a, b: a * (len(ALPHABET) + 1) + b)
 
 
-def with_base_spans(docs: DataFrame) -> DataFrame:
-    """Add the spans of the known formats, and those of other long strings as candidates."""
-    text = F.col("text")
-    for k, (kind, (pattern, group, least)) in enumerate(PATTERNS.items()):
-        docs = docs.withColumn(kind, _find(text, k, pattern, group, least))
-    return (docs.withColumn("base", F.concat(*PATTERNS)).withColumn("long", _find(text, len(PATTERNS), CANDIDATE))
-            .withColumn("long", F.filter("long", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))))
+def _pieces(text: Column) -> Column:
+    """The text as pieces with their starts, cut only where no secret can lie across."""
+    add = lambda state, piece: F.struct((state["at"] + F.length(piece)).alias("at"), F.array_append(
+        state["pieces"], F.struct(piece.alias("text"), state["at"].alias("start"))).alias("pieces"))
+    none = F.array().cast("array<struct<text:string,start:int>>")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), 0), F.struct(F.lit(0).alias("at"), none.alias("pieces")), add, lambda state: state["pieces"])
 
 
 def random_strings() -> list[str]:
@@ -102,15 +108,25 @@ def shared_words(docs: DataFrame, most: int = MOST_WORDS) -> list[str]:
     return [r.word for r in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(most).collect()]
 
 
+def syllable_words(rng: random.Random, n: int) -> list[str]:
+    """Made-up words of consonants and vowels, as long compounds and inflected forms have them."""
+    syllable = lambda: rng.choice(ONSETS) + rng.choice(VOWELS) + rng.choice(CODAS)
+    return ["".join(syllable() for _ in range(8)) for _ in range(n)]
+
+
 def ordinary_strings(words: list[str]) -> list[str]:
-    """Identifiers, compounds, paths, times, numbers and rules made of ``words``."""
+    """Identifiers, compounds, paths, times, numbers and rules made of ``words``; syllables, ids with dashes and sequences of few letters."""
     rng = random.Random(1)
+    invented = syllable_words(rng, 2 * KEYS_EACH)
+    uuids = ["-".join("".join(rng.choices(KEY_ALPHABETS[0], k=k)) for k in (8, 4, 4, 4, 12)) for _ in range(KEYS_EACH)]
+    sequences = ["".join(rng.choices(alphabet, k=2 * KEY_LENGTH)) for alphabet in ("ACGT", "ACGU", "ACDEFGHIKLMNPQRSTVWY") for _ in range(KEYS_EACH)]
     pairs = lambda: zip(words, rng.sample(words, len(words)))
     built = [a.title() + b.title() for _ in range(3) for a, b in pairs()] + [a + b for a, b in pairs()]
     for sign in ALPHABET[62:]:
         for a, b in pairs():
             number = str(rng.randrange(10 ** 4))
             built += [a + sign + b + number, f"{a}{sign}{b}".upper(), b.title() + sign + number + 4 * sign + a.title(), f"{number}{sign}{number}T{number}Z"]
+    built += invented + [w.title() for w in invented] + uuids + sequences
     return built + ["".join(3 * c for c in form) for a in words for form in (a, a.upper())]
 
 
@@ -138,13 +154,31 @@ def find_secrets(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", t
 
     A span has start, kind (a place in PATTERNS, or the one after them for
     random strings), end (exclusive) and secret, where the secret itself
-    begins.  Null texts count as empty.  Other columns of ``docs`` are ignored.
+    begins.  A column ``pieces`` holds the same by piece of text, for
+    :func:`redact_pieces`.  Null texts count as empty.  Other columns of ``docs`` are ignored.
     """
     docs = plain_columns(docs, doc_id=id_col, text=F.coalesce(F.col(text_col), F.lit("")))
     table = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
     ratio = lambda value: F.aggregate(_pairs(value), F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1))
-    is_random = lambda s: ratio(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])) >= RANDOM_RATIO
-    return with_base_spans(docs).select("doc_id", "text", F.array_sort(F.concat("base", F.filter("long", is_random))).alias("spans"))
+
+    def stands_out(piece: Column, span: Column) -> Column:
+        known = F.exists(piece["base"], lambda y: (span["start"] < y["end"]) & (y["start"] < span["end"]))
+        return ~known & (ratio(F.substring(piece["text"], span["start"] + 1, span["end"] - span["start"])) >= RANDOM_RATIO)
+
+    # Each step names what the next one reads several times.
+    found = F.transform(_pieces(F.col("text")), lambda p: F.struct(
+        p["text"].alias("text"), p["start"].alias("start"), F.concat(*[_find(p["text"], k, *rule) for k, rule in enumerate(PATTERNS.values())]).alias("base"),
+        _find(p["text"], len(PATTERNS), CANDIDATE).alias("long")))
+    found = F.transform(found, lambda p: F.struct(
+        p["text"].alias("text"), p["start"].alias("start"), F.array_sort(F.concat(p["base"], F.filter(p["long"], lambda x: stands_out(p, x)))).alias("spans")))
+    moved = lambda p: F.transform(p["spans"], lambda s: F.struct(
+        (s["start"] + p["start"]).alias("start"), s["kind"].alias("kind"), (s["end"] + p["start"]).alias("end"), (s["secret"] + p["start"]).alias("secret")))
+    return docs.withColumn("pieces", found).select("doc_id", "text", F.flatten(F.transform("pieces", moved)).alias("spans"), "pieces")
+
+
+def redact_pieces(pieces: Column, mark: str = MARK) -> Column:
+    """The whole text with every secret replaced by ``mark``."""
+    return F.array_join(F.transform(pieces, lambda p: redact(p["text"], p["spans"], mark)), "")
 
 
 def redact(text: Column, spans: Column, mark: str = MARK) -> Column:

@@ -8,7 +8,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from fleetlens.llm.secret_scan import MARK, document_secrets, find_secrets, redact, train
+from fleetlens.llm.secret_scan import MARK, document_secrets, find_secrets, redact, redact_pieces, train, train_on_documents
 
 BASE = [(re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), lambda m: len(m[2]) >= 6),
         (re.compile(r"AKIA[A-Z0-9]+"), lambda m: len(m[0]) >= 20), (re.compile(r"[0-9a-f]+"), lambda m: len(m[0]) >= 24)]
@@ -64,6 +64,35 @@ def test_bare_keys_in_documents(spark, tmp_path):
     assert not any(found[1300 + i] for i in range(len(names)))
 
 
+HARMLESS = """AbstractSingletonProxyFactoryBean 550e8400-e29b-41d4-a716-446655440000 ACGTTGCAACGTGACCTGATTGCA MKTAYIAKQRQISFVKSHFSRQLEERLGLIEVQAPILSRV
+epajarjestelmallistyttamattomyydellansakaan lentokonesuihkuturbiinimoottoriapumekaanikko konstantynopolitanczykowianeczka dziewiecsetdziewiecdziesieciodziewiecio
+Donaudampfschifffahrtsgesellschaft Rechtsschutzversicherungsgesellschaften anticonstitutionnellement electroencefalografista InvalidRequestParameterException
+org/springframework/boot/autoconfigure 2024-05-01T12-30-45-123456 kindercarnavalsoptochtvoorbereidingswerkzaamheden ribonucleicacidpolymerase""".split()
+
+
+def test_false_alarms_and_hits_of_labelled_strings(spark):
+    """Names, sequences and long words of several languages against made-up keys of many forms."""
+    rng = random.Random(3)
+    forms = [(string.ascii_letters + string.digits, 20), (string.ascii_letters + string.digits + "+/", 44), (string.ascii_lowercase + string.digits, 20),
+             (string.ascii_uppercase + string.digits, 20), (string.digits + "ABCDEF", 32)]
+    keys = ["".join(rng.choices(alphabet, k=k)) for alphabet, k in forms for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(HARMLESS + keys)), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in find_secrets(docs, train_on_documents(docs.limit(0))).collect()}
+    assert sum(found[i] > 0 for i in range(len(HARMLESS))) <= 1
+    assert sum(found[i] > 0 for i in range(len(HARMLESS), len(found))) >= 0.97 * len(keys)
+
+
+def test_long_texts_in_pieces(spark):
+    """Spans and redaction of texts that are cut into many pieces."""
+    rng = random.Random(9)
+    parts = ["token = abcdef1", "password:  'x1y2z3w4'", "secret=", "0a" * 15, "word", "é😀", ",", "\n", " ", " ", "= ", ": ", "AKIA" + "Q" * 20]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " "]) for _ in range(2_000)) for _ in range(20)] + ["0a" * 4_000, "word " * 900 + "token = " + "b" * 3_000]
+    found = find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), [0.0] * 68 * 68)
+    for r in found.select("*", redact(F.col("text"), F.col("spans")).alias("whole"), redact_pieces(F.col("pieces")).alias("joined")).collect():
+        assert [(s.start, s.kind, s.end) for s in r.spans] == base_spans(texts[r.doc_id])
+        assert r.joined == r.whole
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(1, "é token = abcdef1 and " + "0a" * 12 + "."), (2, "token=" + "0a" * 12), (3, "nothing"), (4, None)], "doc_id long, text string")
     found = find_secrets(docs, [0.0] * 68 * 68).select("doc_id", redact(F.col("text"), F.col("spans")).alias("text")).collect()
