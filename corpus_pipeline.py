@@ -65,7 +65,7 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: s
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets by a mark and keep the documents."""
     found = secret_scan.find_secrets(docs.withColumn("row", F.struct(*docs.columns)), secret_scan.train_on_documents(docs), id_col="row")
-    text = secret_scan.redact(F.col("text"), F.col("spans"))
+    text = secret_scan.redact_pieces(F.col("pieces"))
     changed = {"text": F.when(F.col("doc_id.text").isNotNull(), text), "n_chars": F.when(F.size("spans") > 0, F.length(text).cast("long")).otherwise(F.col("doc_id.n_chars"))}
     return found.select(*(changed.get(c, F.col(f"doc_id.{c}")).alias(c) for c in docs.columns))
 
