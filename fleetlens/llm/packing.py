@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.tables import plain_columns, read_texts, store
-from fleetlens.llm.tokens import tokenizer_json, word_ids
+from fleetlens.llm.tokens import WORD_IDS, tokenizer_json, word_ids
 from fleetlens.llm.words import batches_by_size
 
 TOKENIZER = "word_bpe_49k.json"
@@ -43,7 +43,7 @@ def _cut(content, capacity: int, end_id: int):
         words = word_ids(content.value)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
-            for part in batches_by_size(batch, "text"):
+            for part in batches_by_size(batch, "text", uses=WORD_IDS):
                 out = [], [], [], [], []
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(texts)):

@@ -12,12 +12,13 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
+from fleetlens.llm.words import shared_values
+
 MEMO_PARTS = 120_000
 ENCODED_AT_ONCE = 2_000
 
@@ -114,10 +115,15 @@ class WordIds:
         return [b"".join(map(ids, p)) for p in parts]
 
 
-@lru_cache(maxsize=1)
+WORD_IDS = "word ids"
+
+
 def word_ids(content: str) -> WordIds:
     """The encoder of this process; tasks that follow one another share what it remembers."""
-    return WordIds(content)
+    kept = shared_values.get(WORD_IDS)
+    if kept is None or kept[0] != content:
+        kept = shared_values[WORD_IDS] = content, WordIds(content)
+    return kept[1]
 
 
 class ByteCounts:

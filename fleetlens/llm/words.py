@@ -59,29 +59,39 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def release_memory() -> None:
-    """Give freed memory back to the system.
+# What tasks of this process share while one of the same kind follows another.
+shared_values: dict[str, object] = {}
+
+
+def release_memory(uses: str | None = None) -> None:
+    """Forget all shared values but ``uses`` and give freed memory back to the system.
 
     A Python worker waits for further tasks after its own, and would keep the most
     that any of them needed.
     """
+    for name in shared_values.keys() - {uses}:
+        del shared_values[name]
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
         trim(0)
 
 
-def batches_by_size(batch: pa.RecordBatch, text: str, most: int = MAX_BATCH_BYTES):
+def batches_by_size(batch: pa.RecordBatch, text: str, most: int = MAX_BATCH_BYTES, uses: str | None = None):
     """Slices of whole rows with about ``most`` bytes of text each, so that memory
-    follows the longest text and not the number of rows in a batch."""
+    follows the longest text and not the number of rows in a batch.
+
+    ``uses`` names the shared value that the task needs; others are dropped.
+    """
     if not batch.num_rows:
         return
+    release_memory(uses)
     _, offsets = text_bytes(batch.column(text))
     at = 0
     while at < batch.num_rows:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
         yield batch.slice(at, to - at)
         at = to
-    release_memory()
+    release_memory(uses)
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACE) -> Words:
@@ -124,7 +134,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), from a table kept for the usual batch size."""
-    return _power_table(base, max(n, 2 * MAX_BATCH_BYTES))[:n] if n <= 2 * MAX_BATCH_BYTES else _power_table.__wrapped__(base, n)
+    return _power_table(base, MAX_BATCH_BYTES + 1)[:n] if n <= MAX_BATCH_BYTES + 1 else _power_table.__wrapped__(base, n)
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
