@@ -16,9 +16,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from fleetlens.config import build_session
-from fleetlens.plans import alerts, current, fleet, history, intake, panel, registry, reports
+from fleetlens.plans import (alert_replay, alerts, current, fleet, history, intake, maintenance, panel, refresh, registrations,
+                             registry, reports)
 
-JOB_MODULES = (panel, reports, alerts, intake, fleet, history, registry, current)
+JOB_MODULES = (panel, reports, alerts, alert_replay, intake, fleet, history, registrations, registry, current, refresh, maintenance)
 
 
 def jobs() -> dict:
