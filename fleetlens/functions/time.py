@@ -118,11 +118,3 @@ def event_date(ts: Column) -> Column:
 def hour_start(ts_ms: Column) -> Column:
     """The event hour (``ts`` truncated to the hour) as a zone-less timestamp."""
     return event_time(ts_ms - F.pmod(ts_ms, F.lit(3_600_000)))
-
-
-def with_calendar_parts(df, ts_col: str = "ts"):
-    """Replace a zone-less timestamp with ``year``, ``month``, ``day`` and
-    ``time`` (``HH:MM:SS``), as the export shows them."""
-    ts = F.col(ts_col)
-    return (df.withColumn("year", F.year(ts)).withColumn("month", F.month(ts))
-            .withColumn("day", F.dayofmonth(ts)).withColumn("time", clock_text(ts)).drop(ts_col))

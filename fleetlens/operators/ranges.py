@@ -1,9 +1,7 @@
-"""Date ranges and channel completeness for reports and alerts.
+"""Date ranges for reports and alerts.
 
 A report keeps ``start 00:00:00 <= ts <= (end + 1 day) 00:00:00`` (both ends
-inclusive, so the first second of the next day is in).  A channel is
-*complete* for a sensor when no in-range row lacks it; reports drop
-incomplete channels and the export blanks them, without dropping rows.
+inclusive, so the first second of the next day is in).
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.time import as_date, in_date_range, in_date_range_ms
-from fleetlens.schemas import CHANNELS
 
 
 def filter_dates(df: DataFrame, start=None, end=None, ts_col: str = "ts") -> DataFrame:
@@ -34,31 +31,3 @@ def filter_dates(df: DataFrame, start=None, end=None, ts_col: str = "ts") -> Dat
         if end is not None:
             out = out.where(F.col("event_date") <= F.lit(as_date(end) + dt.timedelta(days=1)))
     return out
-
-
-def completeness(df: DataFrame, key: str = "sensor_name") -> DataFrame:
-    """Per key: ``rows`` and, per channel, ``n_<c>`` and ``complete_<c>``."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"),
-                                 *[F.count(F.col(c)).alias(f"n_{c}") for c in CHANNELS])
-    return counts.select(key, "rows", *[F.col(f"n_{c}") for c in CHANNELS],
-                         *[(F.col(f"n_{c}") == F.col("rows")).alias(f"complete_{c}")
-                           for c in CHANNELS])
-
-
-def blank_incomplete(df: DataFrame, key: str = "sensor_name") -> DataFrame:
-    """Null every channel that some in-range row of the same key lacks.
-
-    The per-key completeness flags are a small aggregate joined back on the
-    key; rows are never dropped.
-    """
-    flags = completeness(df, key).select(key, *[f"complete_{c}" for c in CHANNELS])
-    joined = df.join(flags, key)
-    for c in CHANNELS:
-        joined = joined.withColumn(c, F.when(F.col(f"complete_{c}"), F.col(c)))
-    return joined.drop(*[f"complete_{c}" for c in CHANNELS])
-
-
-def drop_incomplete_channels(df: DataFrame, key: str = "sensor_name") -> DataFrame:
-    """Per key, blank every channel with a missing value in the rows given
-    (a DataFrame cannot drop a column for some keys only)."""
-    return blank_incomplete(df, key)

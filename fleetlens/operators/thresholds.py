@@ -56,15 +56,15 @@ def threshold_long(thresholds: DataFrame) -> DataFrame:
                                      for c in (*ACCEL_CHANNELS, *CLIMATE_CHANNELS)])))
 
 
-def breaches(kind: Column, value: Column, threshold: Column) -> Column:
-    """The breach test for a value of a channel of ``kind``; null value never breaches."""
-    return F.coalesce(F.when(kind == ACCEL, F.abs(value) > threshold)
-                      .when(kind == CLIMATE, value >= threshold), F.lit(False)) & value.isNotNull()
-
-
 def accel_breach(value: Column, threshold: Column) -> Column:
     return F.abs(value) > threshold
 
 
 def climate_breach(value: Column, threshold: Column) -> Column:
     return value >= threshold
+
+
+def breaches(kind: Column, value: Column, threshold: Column) -> Column:
+    """The breach test for a value of a channel of ``kind``; null value never breaches."""
+    return F.coalesce(F.when(kind == ACCEL, accel_breach(value, threshold))
+                      .when(kind == CLIMATE, climate_breach(value, threshold)), F.lit(False)) & value.isNotNull()

@@ -51,13 +51,6 @@ def read_registry(spark: SparkSession, registry_path: str,
     return registry.select(*columns) if columns else registry
 
 
-def write_registry(spark: SparkSession, sensors: DataFrame, registry_path: str) -> str:
-    """Store ``sensors`` as the registry's next complete snapshot; returns its folder."""
-    _, folder = write_snapshot(spark, sensors.select(*schemas.SENSOR_REGISTRY.fieldNames()),
-                               registry_path)
-    return folder
-
-
 def list_sensors(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
     """Registered sensors with their kind.
 
