@@ -38,9 +38,14 @@ def write_version(store: TableSet, table: str, rows: DataFrame, day: dt.date) ->
     store.commit(run, base, lambda part: True, {"history": history})
 
 
+def _last_day(store: TableSet) -> str:
+    """The date of the newest version; empty if there is none."""
+    return max((day for _, day, _ in store.version().notes.get("history", [])), default="")
+
+
 def _add_days(store: TableSet, table: str, days: DataFrame, content: Callable[[dt.date], DataFrame]) -> None:
     """One version for each date in ``days`` after the newest version's."""
-    last = max((day for _, day, _ in store.version().notes.get("history", [])), default="")
+    last = _last_day(store)
     for (day,) in sorted(days.distinct().collect()):
         if day.isoformat() > last:
             write_version(store, table, content(day), day)
@@ -49,12 +54,14 @@ def _add_days(store: TableSet, table: str, days: DataFrame, content: Callable[[d
 def build_current_values(spark: SparkSession, data_dir: str, store: TableSet) -> None:
     """Each device's latest reading, one version per arrival date."""
     messages = read_messages(spark, data_dir).where("received_at is not null")
+    arrived, last = _day("received_at"), _last_day(store)
+    dealt = store.deal_out(messages.where(arrived > F.lit(last).cast("date")) if last else messages, "arrived", arrived)
 
     def content(day: dt.date) -> DataFrame:
-        fresh = latest_per_device(readings_from_messages(messages.where(_on("received_at", day))))
+        fresh = latest_per_device(readings_from_messages(dealt.where(F.col("arrived") == F.lit(day))))
         return latest_per_device(store.read(CURRENT, CURRENT_VALUES).unionByName(fresh))
 
-    _add_days(store, CURRENT, messages.select(_day("received_at")), content)
+    _add_days(store, CURRENT, dealt.select("arrived"), content)
 
 
 def build_registry(spark: SparkSession, data_dir: str, store: TableSet) -> None:

@@ -86,7 +86,7 @@ def take_in(store: TableSet, messages: DataFrame, run_date: dt.date | None) -> V
     (readings.hint("rebalance", "event_date").sortWithinPartitions("event_date", "sid", "ts_ms")
      .write.partitionBy("event_date").parquet(f"{run}/table={READINGS}"))
     refused = Observation()
-    quarantine_from_messages(messages).observe(refused, F.count(F.lit(1)).alias("n")).coalesce(1).write.parquet(f"{run}/table={QUARANTINE}")
+    quarantine_from_messages(messages).observe(refused, F.count(F.lit(1)).alias("n")).hint("rebalance").write.parquet(f"{run}/table={QUARANTINE}")
 
     days = {p.day for p in store.parts_of(run) if p.table == READINGS and p.day}
     new = Version(parts=store.parts_of(run))
@@ -117,13 +117,9 @@ def refresh_stored_tables(spark: SparkSession, data_dir: str, store_path: str |
     day = F.date_from_unix_date(F.floor(F.unix_seconds(arrived) / 86_400).cast("int"))
     last = max((r[0] for r in runs if r[0]), default=None)
     fresh = (day > F.lit(last).cast("date")) if last else F.lit(True) if not runs else day.isNotNull()
-    for (run_date,) in messages.where(fresh).select(day).distinct().orderBy(day.asc_nulls_first()).collect():
-        if run_date is None:
-            own = arrived.isNull()
-        else:
-            start = dt.datetime.combine(run_date, dt.time(), dt.timezone.utc)
-            own = (arrived >= F.lit(start)) & (arrived < F.lit(start + dt.timedelta(days=1)))
-        take_in(store, messages.where(own), run_date)
+    dealt = store.deal_out(messages.where(fresh), "run_date", day)
+    for (run_date,) in dealt.select("run_date").distinct().orderBy(F.asc_nulls_first("run_date")).collect():
+        take_in(store, dealt.where(F.col("run_date").eqNullSafe(F.lit(run_date))).select(messages.columns), run_date)
     store.compact(READINGS, DATED, MOST_FOLDERS)
     store.compact(QUARANTINE, schemas.QUARANTINE, MOST_FOLDERS)
     return run_log(store)

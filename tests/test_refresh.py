@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.operators.ingest import quarantine_from_messages, readings_from_messages
@@ -94,6 +95,19 @@ def test_one_run_and_compaction_give_the_same_tables(spark, scratch_dir, monkeyp
     assert_equals_batch(spark, store, messages, sensors)
 
 
+def test_each_run_reads_files_of_its_own(spark, scratch_dir, monkeypatch):
+    folder = write_tables(spark, f"{scratch_dir}/a", **tables_over_four_days())
+    real, files = refresh.take_in, []
+
+    def noted(store, messages, run_date):
+        files.append({name for (name,) in messages.select(F.input_file_name()).distinct().collect()})
+        return real(store, messages, run_date)
+
+    monkeypatch.setattr(refresh, "take_in", noted)
+    refresh.refresh_stored_tables(spark, folder, f"{scratch_dir}/store")
+    assert len(files) == 3 and len(set().union(*files)) == sum(map(len, files))
+
+
 def test_no_messages(spark, scratch_dir):
     folder = write_tables(spark, f"{scratch_dir}/a", **{**golden_tables(), "sensor_messages": []})
     assert refresh.refresh_stored_tables(spark, folder, f"{scratch_dir}/store").collect() == []
