@@ -1,9 +1,9 @@
 """Physical plans: group limits before the shuffle, no Python in batch jobs,
-pruned scans."""
+pruned scans, no grouping of rows that are mostly distinct before the shuffle."""
 
 from __future__ import annotations
 
-from fleetlens.plans import alerts, fleet, panel, reports
+from fleetlens.plans import alerts, fleet, intake, panel, reports
 
 
 def _plan(df) -> str:
@@ -25,3 +25,8 @@ def test_batch_jobs_run_no_python(spark, small_dir):
 def test_scan_reads_only_needed_fields(spark, small_dir):
     plan = _plan(fleet.reading_gaps(spark, small_dir))
     assert "received_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_copies_meet_before_they_are_grouped(spark, small_dir):
+    plan = _plan(intake.distinct_readings(spark, small_dir))
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
