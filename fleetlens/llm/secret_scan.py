@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,15 +194,16 @@ def redact(text: Column, spans: Column, mark: str = MARK) -> Column:
     return F.when(F.size(spans) > 0, whole).otherwise(text)
 
 
-def _labelled(spark: SparkSession, strings: list[str], is_secret: bool) -> DataFrame:
-    """Strings without spaces as rows with their label, made where the query runs."""
-    return spark.range(1).select(F.explode(F.split(F.lit(" ".join(strings)), " ")).alias("value"), F.lit(is_secret).alias("is_secret"))
+def _labelled(spark: SparkSession, secret: list[str], ordinary: list[str]) -> DataFrame:
+    """Strings as rows with their label.  They are data, not literals: plans are kept as text, with all that is written in them."""
+    labels = [True] * len(secret) + [False] * len(ordinary)
+    return spark.createDataFrame(pa.table({"value": pa.array(secret + ordinary, pa.string()), "is_secret": pa.array(labels, pa.bool_())}))
 
 
 def train_on_documents(docs: DataFrame, most: int = SAMPLE_ROWS) -> list[float]:
     """Fit the models to random keys and to the words of about ``most`` documents."""
     words = shared_words(bounded_sample(docs.select("doc_id", "text").where("text is not null"), "doc_id", most))
-    return train(_labelled(docs.sparkSession, random_strings(), True).union(_labelled(docs.sparkSession, ordinary_strings(sorted({*COMMON_WORDS, *words})), False)))
+    return train(_labelled(docs.sparkSession, random_strings(), ordinary_strings(sorted({*COMMON_WORDS, *words}))))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import string
 
 from pyspark.sql import functions as F
 
+from fleetlens.llm import secret_scan
 from fleetlens.llm.secret_scan import MARK, document_secrets, find_secrets, redact, redact_pieces, train, train_on_documents
 
 BASE = [(re.compile(r"""((?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), lambda m: len(m[2]) >= 6),
@@ -102,3 +103,12 @@ def test_redaction_keeps_the_rest(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert find_secrets(none, train(spark.createDataFrame([], "value string, is_secret boolean"))).collect() == []
+
+
+def test_training_strings_stay_out_of_plans(spark, monkeypatch, capsys):
+    docs = spark.createDataFrame([(1, "some plain words"), (2, "other plain words")], "doc_id long, text string")
+    strings = []
+    monkeypatch.setattr(secret_scan, "train", strings.append)
+    secret_scan.train_on_documents(docs)
+    strings[0].explain(True)
+    assert len(capsys.readouterr().out) < 10_000 < strings[0].count()
