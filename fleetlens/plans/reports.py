@@ -80,7 +80,8 @@ def export_rows(in_range: DataFrame) -> DataFrame:
     """Per-sensor export: row_index, calendar parts and the kept channels.
 
     A channel is kept when it belongs to the sensor's kind (every channel for
-    an unknown kind) and no in-range row of the sensor lacks it.
+    an unknown kind) and no in-range row of the sensor lacks it.  ``rows`` is the
+    sensor's number of rows.
     """
     indexed = ordered_index(in_range, "sensor_name", counted=CHANNELS)
     kept = []
@@ -90,13 +91,13 @@ def export_rows(in_range: DataFrame) -> DataFrame:
     return indexed.select(
         "sensor_name", "row_index",
         F.year("ts").alias("year"), F.month("ts").alias("month"), F.dayofmonth("ts").alias("day"),
-        clock_text(F.col("ts")).alias("time"), *kept)
+        clock_text(F.col("ts")).alias("time"), *kept, "rows")
 
 
 def export_table(spark: SparkSession, data_dir: str, start=None, end=None,
                  names: Iterable[str] | None = None) -> DataFrame:
     """Per-sensor export of the in-range readings of the chosen sensors."""
-    return export_rows(in_range_named(spark, data_dir, start, end, names))
+    return export_rows(in_range_named(spark, data_dir, start, end, names)).drop("rows")
 
 
 def export_files(spark: SparkSession, data_dir: str, start=None, end=None,
@@ -104,7 +105,7 @@ def export_files(spark: SparkSession, data_dir: str, start=None, end=None,
                  fmt: str = "csv") -> DataFrame:
     """Write the export as one folder per sensor and return the files read back."""
     path = export_path or work_path(spark, "export", data_dir)
-    write_export(export_table(spark, data_dir, start, end, names), path, fmt)
+    write_export(export_rows(in_range_named(spark, data_dir, start, end, names)), path, fmt)
     return read_export(spark, path, fmt)
 
 

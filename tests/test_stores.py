@@ -98,6 +98,25 @@ def test_export_round_trip_keeps_names_and_order(spark, tmp_path):
     assert {r.z for r in expected.where("sensor_name = 'kasoku 1 / ü'").collect()} == {None}
 
 
+def test_busy_sensor_is_exported_in_order_over_several_files(spark, tmp_path, monkeypatch):
+    from fleetlens.sources import export
+    from tests.builders import T0, message, write_tables
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 40)
+    names = [("A", "kasoku_busy", "A1"), *[(f"B{i}", f"onsitu_{i}", f"B{i}") for i in range(40)]]
+    # Made-up readings, those of the busy sensor out of order.
+    msgs = [message(i, T0 + 1000 * (i * 7 % 300), "A1", 3000, X=i, Y=1, Z=2) for i in range(300)]
+    msgs += [message(1000 + i, T0 + i, f"B{i % 40}", 3000, temperature=i, humidity=50) for i in range(120)]
+    root = write_tables(spark, str(tmp_path / "data"), sensor_registry=names, sensor_messages=msgs)
+    listing = spark.conf.get(export.LISTING_OPTION)
+    back = reports.export_files(spark, root, export_path=str(tmp_path / "export"))
+    assert spark.conf.get(export.LISTING_OPTION) == listing
+    assert sorted(map(str, back.collect())) == sorted(map(str, reports.export_table(spark, root).collect()))
+    [version] = [d for d in os.listdir(tmp_path / "export") if d.startswith("v=")]
+    busy = tmp_path / "export" / version / "sensor_name=kasoku_busy"
+    assert len([f for f in os.listdir(busy) if f.endswith(".csv")]) == 8
+    assert _row_order(str(busy), "csv") == list(range(300))
+
+
 def test_registry_snapshots(spark, small_dir, tmp_path):
     store = str(tmp_path / "registry")
     assert registry.list_sensors(spark, small_dir, store).count() == 0
