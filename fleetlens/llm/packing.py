@@ -33,6 +33,7 @@ TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 RANK_BUCKETS = 256
+ENCODED_BYTES = 2_000_000  # more text at once repeats more of its words
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = ("length", "low", "high", "sequence", "offset")
@@ -43,10 +44,9 @@ def _cut(content, capacity: int, end_id: int):
         words = word_ids(content.value)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
-            for part in batches_by_size(batch, "text", uses=WORD_IDS):
+            for part in batches_by_size(batch, "text", ENCODED_BYTES, uses=WORD_IDS):
                 out = [], [], [], [], []
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(part.column("text"))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at:at + 4 * capacity]

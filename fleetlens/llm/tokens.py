@@ -3,32 +3,37 @@
 Encoding a long text again and again splits it into the same words.  The
 encoders here cut texts where the tokenizer's own rules never join the two
 sides, encode each distinct part once per task and put the results together.
-They remember twice ``MEMO_PARTS`` parts at most, and those of the texts at hand.
+They remember ``KNOWN_WORDS`` words or twice ``MEMO_PARTS`` parts at most, and
+those of the texts at hand.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from fleetlens.llm.words import shared_values
 
 MEMO_PARTS = 120_000
+KNOWN_WORDS = 120_000
 ENCODED_AT_ONCE = 2_000
+WORDS_A_LINE = 50
 
 _INNER_SPACE = re.compile(r"\s \s|\s \Z")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 # Byte-level vocabularies write bytes as Latin-1 characters, but for those that are no
 # visible ones; of these, small Latin letters hold the last bytes of three letters.
 _RENAMED = [(c.encode()[1:].decode("latin-1"), ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0][1]) for c in "ßàí"]
-_MARKS_AFTER_WORD = re.compile("[-!#$%&*+,./:;=?~](?<=[A-Za-zÀ-ÖØ-öø-ÿ].)[-!#$%&*+,./:;=?~]*(?![^ ])")  # no mark that ends a special string
+_MARKS_AFTER_WORD = f"({_LATIN})([-!#$%&*+,./:;=?~]+)( |$)"  # no mark that ends a special string
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -64,9 +69,16 @@ def _load(content: str) -> Tokenizer:
     return tokenizer
 
 
-def _encodings(tokenizer: Tokenizer, texts: list[str]) -> Iterator[Encoding]:
-    for at in range(0, len(texts), ENCODED_AT_ONCE):
-        yield from tokenizer.encode_batch_fast(texts[at:at + ENCODED_AT_ONCE], add_special_tokens=False)
+def _encodings(tokenizer: Tokenizer, texts: list[str], at_once: int = ENCODED_AT_ONCE) -> Iterator[Encoding]:
+    for at in range(0, len(texts), at_once):
+        yield from tokenizer.encode_batch_fast(texts[at:at + at_once], add_special_tokens=False)
+
+
+def _byte_strings(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Cut 32-bit ids behind each of ``ends``."""
+    offsets = np.zeros(len(ends) + 1, np.int64)
+    offsets[1:] = 4 * ends
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
 
 class WordIds:
@@ -77,6 +89,9 @@ class WordIds:
     whole text.  Words of Latin letters need none of the tokenizer's steps before
     the merges but lower-casing.  They are encoded many at a time; the tokens
     that close a word tell where the next one begins.
+
+    Cutting, looking up and joining work on Arrow columns, so that a word costs
+    Python time only when it is new.  The ``KNOWN_WORDS`` last seen are remembered.
     """
 
     def __init__(self, content: str):
@@ -86,33 +101,49 @@ class WordIds:
         vocabulary = self.merges.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
-        self.memo = Memo(self._encode_words)
+        self.known, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def _whole(self, words: list[str]) -> Iterator[bytes]:
-        return (array("I", e.ids).tobytes() for e in _encodings(self.tokenizer, words))
+    def _whole(self, words: list[str]) -> pa.Array:
+        found = [np.array(e.ids, np.uint32) for e in _encodings(self.tokenizer, words)]
+        return _byte_strings(np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([len(ids) for ids in found], dtype=np.int64))
 
-    def _letters(self, words: list[str]) -> Iterator[bytes]:
-        joined = " \n".join(" ".join(words[at:at + ENCODED_AT_ONCE]) for at in range(0, len(words), ENCODED_AT_ONCE))
-        joined = joined.lower().encode().decode("latin-1")
+    def _letters(self, words: list[str]) -> pa.Array:
+        joined = "\n".join(" ".join(words[at:at + WORDS_A_LINE]) for at in range(0, len(words), WORDS_A_LINE)).encode().decode("latin-1")
         for byte, written in _RENAMED:
             joined = joined.replace(byte, written)
-        for encoding in _encodings(self.merges, joined.split("\n")):
-            ids = np.array(encoding.ids, np.uint32)
-            ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
-            ids = ids.tobytes()
-            yield from (ids[a:b] for a, b in zip([0, *ends], ends))
-
-    def _encode_words(self, new: list[str]) -> list[bytes]:
-        plain = [w.isalpha() and (w.isascii() or _LATIN.fullmatch(w) is not None) for w in new]
-        letters = self._letters([w for w, p in zip(new, plain) if p])
-        others = self._whole([w for w, p in zip(new, plain) if not p])
-        return [next(letters if p else others) for p in plain]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        parts = [_MARKS_AFTER_WORD.sub(r" \g<0>", t.replace("\n", " ")).split(" ") for t in texts]
-        ids = self.memo.lookup(parts)
-        return [b"".join(map(ids, p)) for p in parts]
+        encodings = _encodings(self.merges, joined.split("\n"), ENCODED_AT_ONCE // WORDS_A_LINE)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encodings), np.uint32)
+        return _byte_strings(ids, np.flatnonzero(self.closes[ids]) + 1)
+
+    def _lookup(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        latin = pc.match_substring_regex(words, f"^{_LATIN}+$")
+        spelled = pc.if_else(latin, pc.utf8_lower(words), words).dictionary_encode()
+        words = spelled.dictionary
+        latin = pc.match_substring_regex(words, f"^{_LATIN}+$").to_numpy(zero_copy_only=False)
+        place = pc.index_in(words, self.known).fill_null(-1).to_numpy().astype(np.int64)
+        new, ids, n = place < 0, [self.ids], len(self.known)
+        unused = np.ones(n, bool)
+        unused[place[~new]] = False
+        for rows, encode in ((np.flatnonzero(new & latin), self._letters), (np.flatnonzero(new & ~latin), self._whole)):
+            place[rows] = n + np.arange(len(rows))
+            ids.append(encode(words.take(pa.array(rows)).to_pylist()))
+            n += len(rows)
+        ids = pa.concat_arrays(ids).take(pa.array(place))
+        room = max(0, KNOWN_WORDS - len(words))
+        self.known, self.ids = (pa.concat_arrays([now.slice(0, KNOWN_WORDS), before.filter(pa.array(unused)).slice(0, room)])
+                                for now, before in ((words, self.known), (ids, self.ids)))
+        return ids.take(spelled.indices)
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text (null: none)."""
+        texts = pc.replace_substring(pa.array(texts).cast(pa.large_string()).fill_null(""), "\n", " ")
+        parts = pc.split_pattern(pc.replace_substring_regex(texts, _MARKS_AFTER_WORD, r"\1 \2\3"), " ")
+        words = parts.flatten().dictionary_encode()
+        _, offsets, data = self._lookup(words.dictionary).take(words.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64)[parts.offsets.to_numpy()].tolist()
+        data = memoryview(data or b"")
+        return [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 WORD_IDS = "word ids"

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fleetlens.llm import tokens
 from fleetlens.llm.packing import CAPACITY, pack_documents, plan_places
 from fleetlens.llm.token_counts import count_tokens
 from fleetlens.llm.tokens import ByteCounts, WordIds, tokenizer_json
@@ -39,6 +40,30 @@ def test_parts_give_what_whole_texts_give(texts):
     assert ByteCounts(tokenizer_json("byte_bpe_50k.json")).count(texts) == [len(e.ids) for e in counts.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_known_words_are_not_encoded_again(monkeypatch):
+    given, encodings = Counter(), tokens._encodings
+
+    def counted(tokenizer, texts, *at_once):
+        given.update(word for text in texts for word in text.split())
+        return encodings(tokenizer, texts, *at_once)
+
+    monkeypatch.setattr(tokens, "_encodings", counted)
+    words = WordIds(tokenizer_json("word_bpe_49k.json"))
+    for texts in (["Harbour lights, harbour 42", "HARBOUR"], ["Lights 42,", "lights harbour,"]):
+        words.encode(texts)
+    assert given == dict.fromkeys(["harbour", "lights", "42", "42,", ","], 1)
+
+
+@pytest.mark.parametrize("most", [0, 1, 5])
+def test_forgotten_words_keep_their_ids(monkeypatch, most):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", most)
+    words, texts = WordIds(tokenizer_json("word_bpe_49k.json")), [t or "" for t in ODD] + made_up_texts()[:200]
+    found = [ids for at in range(0, len(texts), 3) for ids in words.encode(texts[at:at + 3])]
+    assert len(words.known) == len(words.ids) <= most
+    assert [np.frombuffer(b, "<u4").tolist() for b in found] == [
+        e.ids for e in whole("word_bpe_49k.json").encode_batch(texts, add_special_tokens=False)]
+
+
 def test_packing_round_trip(spark):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(100, "again", "x"), (100, "again", "x"), (None, "no id", "x")]
     found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, sequence_id string").repartition(3)).collect()
