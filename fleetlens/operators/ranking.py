breach_episodes: find runs in one pass over the readings

Symptom: breach_episodes read and parsed all messages twice and shuffled seven times the size of its input.
Evidence: a first scan counted the values within the threshold per time bucket, a second one shuffled every value with its sensor name and channel stored twice, and a sort-merge join put both together. Over 4.2 million messages: 8.4 million rows read, 705 MB shuffled.
Fix: runs are numbered inside each time bucket and summed up there; only these sums are put together across buckets, at most two a bucket for a busy sensor. Shuffled values no longer carry the event time twice, the kind or a second copy of the key.
Effect: at 1 GB of input CPU 1060 -> 991 s, shuffle 6.79 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.62 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 311 -> 310 MB; at 6 GB of input CPU 8211 -> 4840 s, shuffle 41.92 -> 23.26 GB, spill 0.34 -> 0.00 GB, read 6.88 -> 3.71 GB, longest task 43 -> 34 s, peak JVM execution memory of a task 924 -> 587 MB; with hot keys, at 1 GB of input CPU 1839 -> 653 s, shuffle 6.80 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.62 GB, longest task 55 -> 20 s, peak JVM execution memory of a task 311 -> 310 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 ORDER = ("ts_ms", "seq")
@@ -148,23 +148,35 @@ def with_previous_ms(df: DataFrame, key: str | Sequence[str], prev_col: str = "p
 
 def flagged_runs(df: DataFrame, key: str | Sequence[str], flag: str, run_col: str = "run",
                  bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Number each key's unbroken runs of rows in ORDER for which ``flag`` holds.
+    """Number the unbroken runs of rows in ORDER for which ``flag`` holds, in each ``bucket`` of a key.
 
-    The number is that of earlier rows without the flag, so a run shares it with
-    the row that ends it.  Most rows that neither belong to a run nor end one are
-    dropped; those left have a number of their own.
+    The number is that of the bucket's earlier rows without the flag, so a run shares
+    it with the row that ends it.  Most rows that neither belong to a run nor end one
+    are dropped.  A run that crosses buckets has a number in each: sum up its parts,
+    then put them together with :func:`joined_runs`.
     """
-    staged, local = _bucketed(df, key, bucket_ms)
-    without = F.count_if(~F.col(flag))
-    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (staged.groupBy("_key", "_bucket").agg(without.alias("_without"))
-               .select("_key", "_bucket", F.coalesce(F.sum("_without").over(earlier), F.lit(0)).alias("_offset")))
-    return (staged.withColumn("_local", without.over(local.rowsBetween(Window.unboundedPreceding, -1)))
+    staged, _ = _bucketed(df, key, bucket_ms)
+    # Windows over the key's own columns: grouping by them then needs no further shuffle.
+    staged = staged.withColumnRenamed("_bucket", "bucket").drop("_key")
+    local = Window.partitionBy(*_keys(key), "bucket").orderBy(*ORDER)
+    earlier = local.rowsBetween(Window.unboundedPreceding, -1)
+    return (staged.withColumn(run_col, F.count_if(~F.col(flag)).over(earlier))
             .withColumn("_after", F.coalesce(F.lag(flag).over(local), F.lit(True)))
-            .where(F.col(flag) | F.col("_after"))
-            .join(offsets, ["_key", "_bucket"])
-            .withColumn(run_col, F.col("_offset") + F.col("_local"))
-            .drop("_key", "_bucket", "_local", "_after", "_offset"))
+            .where(F.col(flag) | F.col("_after")).drop("_after"))
+
+
+def joined_runs(parts: DataFrame, key: str | Sequence[str], ended: Column, run_col: str = "run") -> GroupedData:
+    """Group the parts of each run of :func:`flagged_runs`, one row per key, ``bucket`` and run.
+
+    ``ended`` tells whether a part holds the row that ends its run.  Only a bucket's
+    first part can go on from an earlier bucket and only one without an end into a
+    later one, so a busy key brings at most two parts a bucket together.
+    """
+    inside = F.when((F.col(run_col) > 0) & ended, F.struct("bucket", run_col))
+    earlier = (Window.partitionBy(*_keys(key), "_inside").orderBy("bucket", run_col)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    return (parts.withColumn("_inside", inside).withColumn("_run", F.count_if(ended).over(earlier))
+            .groupBy(*_keys(key), "_inside", "_run"))
 
 
 def _merge_runs(runs: DataFrame, keys: list[str], gap_ms: int) -> DataFrame:

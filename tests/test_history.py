@@ -38,6 +38,17 @@ def test_episodes_cross_time_buckets_and_skip_missing_values(spark, scratch_dir)
     assert [(r.start_seq, r.readings, r.peak_value, r.recovered_ts is None) for r in rows] == [(1, 3, -4.0, False), (7, 1, 5.0, True)]
 
 
+def test_episodes_keep_repeated_rows_and_odd_devices(spark, scratch_dir):
+    # Made-up readings: a message stored twice, a null and an unregistered device, a sensor without values.
+    sent = [(0, "A1", 3), (1, "A1", 3), (1, "A1", 3), (2, "A1", 0), (3, None, 9), (4, "Z9", 9), (5, "B2", None)]
+    root = write_tables(spark, scratch_dir, sensor_registry=[("A", "kasoku_1", "A1"), ("B", "kasoku_2", "B2")],
+                        sensor_messages=[message(i, T0 + 1000 * i, sid, 3000, X=v) for i, sid, v in sent],
+                        threshold_sets=[(1, 2.5, 2.5, 2.5, 20.0, 50.0, "default")])
+    (row,) = history.breach_episodes(spark, root).collect()
+    assert (row.sensor_name, row.start_seq, row.readings, row.peak_value) == ("kasoku_1", 0, 3, 3.0)
+    assert (row.last_ts - row.start_ts).seconds == 1 and (row.recovered_ts - row.start_ts).seconds == 2
+
+
 def test_battery_line_reaches_the_level(spark, scratch_dir):
     # Made-up battery levels: one sensor loses 100 mV a day, the other none.
     rows = [message(10 * s + d, T0 + d * DAY, sid, 3000 - loss * d) for s, (sid, loss) in enumerate([("A1", 100), ("B2", 0)]) for d in range(4)]

@@ -3,7 +3,7 @@ pruned scans, no grouping of rows that are mostly distinct before the shuffle.""
 
 from __future__ import annotations
 
-from fleetlens.plans import alerts, fleet, intake, panel, reports
+from fleetlens.plans import alerts, fleet, history, intake, panel, reports
 from fleetlens.sources.export import _dealt_out
 
 
@@ -43,3 +43,8 @@ def test_export_is_computed_once(spark, small_dir):
     rows = reports.export_rows(reports.in_range_named(spark, small_dir))
     plan = _plan(_dealt_out(rows, 4))
     assert "rangepartitioning" not in plan and "shufflepartitionidpassthrough" in plan
+
+
+def test_episodes_read_the_messages_once(spark, small_dir):
+    plan = _plan(history.breach_episodes(spark, small_dir))
+    assert plan.count("sensor_messages.parquet") == 1
